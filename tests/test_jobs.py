@@ -53,7 +53,8 @@ def test_end_of_day_rerun_replaces_only_its_day(spark, small):
     t = Tables(spark, small)
     out = os.path.join(tempfile.mkdtemp(prefix="eod-"), "close")
     summary = jobs.end_of_day_close(t, out)
-    written = spark.read.parquet(out).cache()
+    written = spark.read.parquet(out)
+    total = written.count()
     assert written.count() == summary.agg(F.sum("orders")).first()[0]
     days = sorted(r[0] for r in written.select("bill_day").distinct().collect())
     day = str(days[0])
@@ -67,7 +68,13 @@ def test_end_of_day_rerun_replaces_only_its_day(spark, small):
     assert set(after_day) == set(before_day)
     assert all(after_day[k] == (None if v is None else 2 * v) for k, v in before_day.items())
     assert again.filter(F.col("bill_day") != F.lit(day)).count() == others
-    assert again.count() == written.count()
+    assert again.count() == total
+    # Rerun the day against tables that lost all bills of that day.
+    trimmed = t.with_tables(bills=t.bills.filter(F.to_date("date_paid") != F.lit(day)))
+    jobs.end_of_day_close(trimmed, out, days=[day])
+    emptied = spark.read.parquet(out)
+    assert emptied.filter(F.col("bill_day") == F.lit(day)).count() == 0
+    assert emptied.filter(F.col("bill_day") != F.lit(day)).count() == others
 
 
 def test_create_tables_leaves_existing_tables_alone(spark, small):

@@ -8,6 +8,7 @@ one run together (see ``tillbook.sources.store``).
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -126,7 +127,8 @@ def end_of_day_close(t: Tables, out_path: str, days: list[str] | None = None) ->
     """Write each day's closed-order report to ``out_path``, one folder per bill day.
 
     Only the days written are replaced (dynamic partition overwrite), so a
-    rerun for one day leaves every other day as it was.  Returns the summary
+    rerun for one day leaves every other day as it was; a rerun day whose
+    report is now empty is replaced by an empty folder.  Returns the summary
     of the days written.
     """
     rows = close_orders_rows(t, None)
@@ -135,6 +137,7 @@ def end_of_day_close(t: Tables, out_path: str, days: list[str] | None = None) ->
         wanted = [dt.date.fromisoformat(d) for d in days]
         rows = rows.filter(F.col("bill_day").isin(wanted))
         summary = summary.filter(F.col("bill_day").isin(wanted))
+    rows = rows.persist()
     (
         rows.repartition("bill_day")
         .write.mode("overwrite")
@@ -142,6 +145,13 @@ def end_of_day_close(t: Tables, out_path: str, days: list[str] | None = None) ->
         .partitionBy("bill_day")
         .parquet(out_path)
     )
+    if days is not None:
+        # A rerun day with no rows left is replaced by an empty folder.
+        present = {str(r[0]) for r in rows.select("bill_day").distinct().collect()}
+        empty = rows.limit(0).drop("bill_day")
+        for d in sorted(set(days) - present):
+            empty.write.mode("overwrite").parquet(os.path.join(out_path, f"bill_day={d}"))
+    rows.unpersist()
     return summary
 
 
