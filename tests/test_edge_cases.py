@@ -187,3 +187,25 @@ def test_row_text_quoting(spark):
     )
     got = [r[0] for r in df.select(order_row_text(*[F.col(c) for c in df.columns])).orderBy(F.lit(1)).collect()]
     assert sorted(got) == sorted(['(1,,"2024-03-05 10:00:00.12",,"a ""b""\\\\c")', '(2,4,,3,"")'])
+
+
+def test_versions_of_a_hot_order_spread_over_partitions(spark, t):
+    at = dt.datetime(2024, 2, 1, 8, 0, 0)
+    rows, expected = [], []
+    state = {"waiter": 1, "order_date": ORDER_TIME, "discount": 1, "status": "open"}
+    for i in range(1, 241):
+        if i % 3 == 0:
+            cols, vals = ["discount"], {"discount": 2 if i % 2 else None}
+        elif i % 3 == 1:
+            cols, vals = ["waiter"], {"waiter": 2 if i % 2 else 1}
+        else:
+            cols, vals = ["order_date", "status"], {"order_date": at + dt.timedelta(hours=i), "status": "open"}
+        rows.append((i, at, "till_9", "update", 1, cols, vals.get("waiter"), vals.get("order_date"),
+                     vals.get("discount"), vals.get("status")))
+        state.update(vals)
+        expected.append((1, i, i, state["waiter"], state["order_date"], state["discount"], state["status"]))
+    rows.append((241, at, "till_9", "bill", 1, None, None, None, None, None))
+    expected.append((1, 241, 241, state["waiter"], state["order_date"], state["discount"], "billed"))
+    feed = spark.createDataFrame(rows, SCHEMAS["order_commands"])
+    got = sorted(rows_of(replay.order_versions(t, feed, partitions=7)))
+    assert got == expected

@@ -53,17 +53,23 @@ def number_rows(
     id_col: str,
     start: int = 0,
     partitions: int | None = None,
+    unique: bool = False,
 ) -> DataFrame:
     """Add ``id_col`` = start+1, start+2, ... without gaps, in ``order_by`` order.
 
     Strings in ``order_by`` sort ascending with NULLs last.  Rows that are equal
     in every ordering column get consecutive numbers in an unspecified order.
+    With ``unique`` the caller promises the ordering columns identify a row,
+    which skips the collapsing of identical rows.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
     n = _partitions(df, partitions)
     cols = df.columns
     sort_cols = _sort_columns(order_by)
+    if unique:
+        fixed = df.repartitionByRange(n, *sort_cols).sortWithinPartitions(*sort_cols).checkpoint(eager=True)
+        return _add_offsets(fixed, id_col, start)
     # Collapse identical rows; partial aggregation keeps a hot row cheap.
     grouped = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
     chunked = grouped.withColumn(
@@ -74,7 +80,11 @@ def number_rows(
         *sort_cols, *tie_cols, F.col("_chunk")
     )
     expanded = ordered.withColumn("_k", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_n")))).select(*cols)
-    fixed = expanded.checkpoint(eager=True)
+    return _add_offsets(expanded.checkpoint(eager=True), id_col, start)
+
+
+def _add_offsets(fixed: DataFrame, id_col: str, start: int) -> DataFrame:
+    """Number the rows of a checkpointed, range-partitioned and sorted frame."""
     counts = {
         r["p"]: r["c"]
         for r in fixed.groupBy(F.spark_partition_id().alias("p")).agg(F.count(F.lit(1)).alias("c")).collect()

@@ -109,7 +109,7 @@ def _number_bills(t: Tables, judged: DataFrame, first_bill_id: int | None) -> Da
     billed = judged.filter(F.col("outcome") == "billed").select(
         "seq", "order_id", F.col("amount").cast(SUM_AMOUNT).alias("paid_amount"), F.col("ts").alias("date_paid")
     )
-    numbered = number_rows(billed, ["seq"], "bill_id", start=start)
+    numbered = number_rows(billed, ["seq"], "bill_id", start=start, unique=True)
     others = judged.filter(F.col("outcome") != "billed").select(
         "seq",
         "order_id",
@@ -208,7 +208,7 @@ def audit_rows(blocked: DataFrame, prefix: str, first_fraud_id: int) -> DataFram
     rows = blocked.select(
         "seq", F.col("actor").alias("fraud_user"), F.col("ts").alias("date_action"), text.alias("action_text")
     )
-    return number_rows(rows, ["seq"], "fraud_id", start=first_fraud_id).select(
+    return number_rows(rows, ["seq"], "fraud_id", start=first_fraud_id, unique=True).select(
         "fraud_id", "seq", "fraud_user", "date_action", "action_text"
     )
 

@@ -40,7 +40,7 @@ def nightly_bills(t: Tables, now: dt.datetime | str) -> DataFrame:
     amounts = current_bill_amounts(t, to_bill).select(
         "order_id", F.col("amount").cast(SUM_AMOUNT).alias("paid_amount"), ntz(now).alias("date_paid")
     )
-    numbered = number_rows(amounts, ["order_id"], "bill_id", start=max_key(t.bills, "bill_id"))
+    numbered = number_rows(amounts, ["order_id"], "bill_id", start=max_key(t.bills, "bill_id"), unique=True)
     dup = judged.filter(F.col("outcome") == "duplicate").select(
         "order_id",
         "outcome",
