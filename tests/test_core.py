@@ -130,3 +130,20 @@ def test_report_scans_read_only_needed_columns(spark):
     plan = _plan(reports.staff_rating(t))
     assert "ReadSchema: struct<bill_id" not in plan
     assert "ReadSchema: struct<order_id:bigint,paid_amount:decimal(28,6)>" in plan
+
+
+def test_order_sums_stay_exact_past_long_cents(spark):
+    from tillbook.model import SCHEMAS
+    from tillbook.plans.pricing import order_sums
+
+    frames = {
+        "meals": [(1, "big", Decimal("9999999999.99")), (2, "small", Decimal("0.05")), (3, "none", None)],
+        "orders_details": [(1, 1, 2_000_000_000), (1, 2, 3), (1, 3, 1), (2, 2, None), (3, 2, -4)],
+    }
+    t = Tables.of(spark, {k: spark.createDataFrame(v, SCHEMAS[k]) for k, v in frames.items()})
+    orders = spark.createDataFrame([(1, Decimal("0.1500")), (2, Decimal("0.1")), (3, None)], "order_id long, rate decimal(5,4)")
+    got = {r[0]: r[1:] for r in rows_of(order_sums(t, orders))}
+    g1 = Decimal("9999999999.99") * 2_000_000_000 + Decimal("0.15")
+    assert got[1] == (3, g1, g1 * Decimal("0.15"), g1 - g1 * Decimal("0.15"))
+    assert got[2] == (1, None, None, None)
+    assert got[3] == (1, Decimal("-0.20"), None, None)

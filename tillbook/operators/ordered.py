@@ -68,21 +68,36 @@ def number_rows(
     cols = df.columns
     sort_cols = _sort_columns(order_by)
     if unique:
-        fixed = df.repartitionByRange(n, *sort_cols).sortWithinPartitions(*sort_cols).checkpoint(eager=True)
-        return _add_offsets(fixed, id_col, start)
+        return _add_offsets(_sorted_checkpoint(df, sort_cols, n), id_col, start)
     # Collapse identical rows; partial aggregation keeps a hot row cheap.
     grouped = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
     chunked = grouped.withColumn(
         "_chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("_copies") - 1) / COPY_CHUNK)))
     ).withColumn("_n", F.least(F.lit(COPY_CHUNK).cast("bigint"), F.col("_copies") - F.col("_chunk") * COPY_CHUNK))
     tie_cols = [F.col(c).asc_nulls_last() for c in cols if _orderable(df.schema[c].dataType)]
-    ordered = chunked.repartitionByRange(n, *sort_cols, *tie_cols, F.col("_chunk")).sortWithinPartitions(
-        *sort_cols, *tie_cols, F.col("_chunk")
-    )
+    ordered = _sorted_checkpoint(chunked, [*sort_cols, *tie_cols, F.col("_chunk")], n)
     expanded = ordered.withColumn("_k", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_n")))).select(*cols)
     return _add_offsets(expanded.checkpoint(eager=True), id_col, start)
 
 
+def sorted_checkpoint(df: DataFrame, sort_cols: Sequence[Column | str], partitions: int | None = None) -> DataFrame:
+    """``df`` range-partitioned and sorted on ``sort_cols``, checkpointed to the shared folder.
+
+    The input is kept for the two jobs a range partitioning runs (sampling the
+    bounds, then writing), so its plan is computed once.
+    """
+    checkpoint_root(df.sparkSession)
+    return _sorted_checkpoint(df, _sort_columns(sort_cols), _partitions(df, partitions))
+
+
+def _sorted_checkpoint(df: DataFrame, sort_cols: list[Column], n: int) -> DataFrame:
+    kept = df.persist()
+    try:
+        return kept.repartitionByRange(n, *sort_cols).sortWithinPartitions(*sort_cols).checkpoint(eager=True)
+    finally:
+        kept.unpersist()
+
+
 def _add_offsets(fixed: DataFrame, id_col: str, start: int) -> DataFrame:
     """Number the rows of a checkpointed, range-partitioned and sorted frame."""
     counts = {
@@ -114,11 +129,7 @@ def flag_out_of_order(
     spark = df.sparkSession
     checkpoint_root(spark)
     n = _partitions(df, partitions)
-    fixed = (
-        df.repartitionByRange(n, F.col(seq_col).asc())
-        .sortWithinPartitions(F.col(seq_col).asc())
-        .checkpoint(eager=True)
-    )
+    fixed = _sorted_checkpoint(df, [F.col(seq_col).asc()], n)
     maxima = {
         r["p"]: r["m"]
         for r in fixed.groupBy(F.spark_partition_id().alias("p")).agg(F.max(ts_col).alias("m")).collect()

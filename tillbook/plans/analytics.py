@@ -12,19 +12,14 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.columns import full_name, order_row_text as row_text
 from tillbook.model import SUM_AMOUNT
-from tillbook.plans.pricing import bill_amount, order_gross, priced_lines
+from tillbook.plans.pricing import bill_amount, order_gross, order_sums, priced_lines, rated_orders
 from tillbook.plans.reports import close_orders_rows, employee_sheet
 from tillbook.sources.tables import Tables
 
 
 def order_totals(t: Tables) -> DataFrame:
     """Gross, discount and net of every priced order, whatever its status."""
-    return priced_lines(t).groupBy("order_id").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.sum("gross").cast(SUM_AMOUNT).alias("gross"),
-        F.sum("discount_amount").cast(SUM_AMOUNT).alias("discount_amount"),
-        F.sum("net").cast(SUM_AMOUNT).alias("net"),
-    )
+    return order_sums(t, rated_orders(t).select("order_id", "rate"))
 
 
 ORDER_TOTALS_SQL = """
@@ -137,13 +132,9 @@ JOIN discounts d ON d.discount_id = o.discount
 
 def open_orders_by_waiter(t: Tables) -> DataFrame:
     """Number and current net value of open orders per waiter."""
-    opened = t.pos_orders.filter(F.col("status") == t.policy.open_status).select("order_id", "waiter")
-    net = (
-        priced_lines(t)
-        .join(opened.select("order_id"), "order_id", "left_semi")
-        .groupBy("order_id")
-        .agg(F.sum("net").alias("net"))
-    )
+    opened = t.pos_orders.filter(F.col("status") == t.policy.open_status).select("order_id", "waiter", "discount")
+    net = order_sums(t, rated_orders(t, opened).select("order_id", "rate")).select("order_id", "net")
+    opened = opened.drop("discount")
     return (
         opened.join(net, "order_id", "left")
         .groupBy("waiter")

@@ -47,6 +47,57 @@ def priced_lines(t: Tables) -> DataFrame:
     return price_lines(t, orders).select("order_id", "meal_id", "qty", "gross", "discount_amount", "net")
 
 
+def _gross_terms(cost: F.Column, qty: F.Column) -> tuple[F.Column, F.Column]:
+    """``cost * qty`` as exact integer cents, plus the exact decimal product
+    for the rare line whose cents would not fit a long."""
+    cents = F.try_multiply((cost * 100).cast("bigint"), qty.cast("bigint"))
+    wide = F.when(cents.isNull() & cost.isNotNull() & qty.isNotNull(), cost * qty)
+    return cents, wide
+
+
+def _sum_gross() -> list[F.Column]:
+    cents, wide = _gross_terms(F.col("meal_cost"), F.col("qty"))
+    return [F.sum(cents).alias("_cents"), F.sum(wide).alias("_wide")]
+
+
+def _gross_value() -> F.Column:
+    """The summed gross at scale 2; NULL when no line had a non-NULL amount."""
+    cents = (F.col("_cents").cast("decimal(38,0)") / 100).cast("decimal(38,2)")
+    wide = F.col("_wide").cast("decimal(38,2)")
+    return (
+        F.when(F.col("_cents").isNull(), wide)
+        .when(F.col("_wide").isNull(), cents)
+        .otherwise(cents + wide)
+        .cast("decimal(38,2)")
+    )
+
+
+def order_sums(t: Tables, orders: DataFrame) -> DataFrame:
+    """Per order of ``orders`` (order_id, rate): priced line count, gross, discount and net.
+
+    The rate is one value per order, so the sums of ``cost*qty*rate`` and of
+    ``cost*qty - cost*qty*rate`` over its lines equal ``G*rate`` and
+    ``G - G*rate`` for the summed gross ``G``, exactly.  Lines are summed in
+    integer cents, which stays inside whole-stage code instead of the wide
+    decimal path.
+    """
+    meals = t.meals.select("meal_id", "meal_cost")
+    per_order = (
+        t.orders_details.join(meals, "meal_id", "inner")
+        .join(orders.select("order_id", "rate"), "order_id", "inner")
+        .groupBy("order_id", "rate")
+        .agg(F.count(F.lit(1)).alias("lines"), *_sum_gross())
+        .withColumn("_g", _gross_value())
+    )
+    return per_order.select(
+        "order_id",
+        "lines",
+        F.col("_g").cast(SUM_AMOUNT).alias("gross"),
+        (F.col("_g") * F.col("rate")).cast(SUM_AMOUNT).alias("discount_amount"),
+        bill_amount(F.col("_g"), F.col("rate")).alias("net"),
+    )
+
+
 def order_gross(t: Tables, order_ids: DataFrame | None = None) -> DataFrame:
     """Per order: the sum of ``meal_cost * qty`` over lines with a known dish.
 
@@ -60,7 +111,8 @@ def order_gross(t: Tables, order_ids: DataFrame | None = None) -> DataFrame:
     return (
         lines.join(meals, "meal_id", "inner")
         .groupBy("order_id")
-        .agg(F.sum(F.col("meal_cost") * F.col("qty")).alias("gross"))
+        .agg(*_sum_gross())
+        .select("order_id", _gross_value().alias("gross"))
     )
 
 
