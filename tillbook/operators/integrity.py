@@ -7,7 +7,8 @@ counts) with the name of the rule they break.
 Plan notes: uniqueness counts values with a partial-then-final aggregate and
 joins the repeats back, so a value shared by a third of the rows is combined
 map-side; orphan checks are anti joins of the child column against the
-parent key, broadcast when the parent is small by its statistics.
+parent key, broadcast when the parent is small by its statistics.  The audit
+counts every rule from one grouped count per column.
 """
 
 from __future__ import annotations
@@ -192,31 +193,40 @@ def violating_rows(t: Tables, rule: str, table: str, column: str) -> DataFrame:
 def integrity_audit(t: Tables) -> DataFrame:
     """Violation counts of every declared rule, zero counts included.
 
-    Counts are aggregates: NULL counts are one pass per table, repeats count
-    per value before summing, orphans are anti joins counted map-side.
+    One grouped count per (table, column) serves every rule on that column:
+    its NULL group gives the NOT NULL count, groups of two or more the unique
+    count, and for a foreign key the groups matching no parent key give the
+    orphan count.  The grouping is partial-then-final, so each rule joins at
+    most one row per distinct value, never the raw rows.
     """
-    parts = []
+    wanted: dict[tuple[str, str], set[str]] = {}
     for rule, table, column in integrity_rules():
-        if rule == "not_null":
-            n = t[table].agg(F.count(F.when(F.col(column).isNull(), 1)).alias("violations"))
-        elif rule == "unique":
-            n = (
-                t[table]
-                .filter(F.col(column).isNotNull())
-                .groupBy(column)
-                .agg(F.count(F.lit(1)).alias("c"))
-                .agg(F.coalesce(F.sum(F.when(F.col("c") > 1, F.col("c"))), F.lit(0)).alias("violations"))
-            )
+        wanted.setdefault((table, column), set()).add(rule)
+    parts = []
+    for (table, column), rules in wanted.items():
+        values = t[table].groupBy(F.col(column).alias("v")).agg(F.count(F.lit(1)).alias("c"))
+        if "foreign_key" in rules:
+            fk = next(k for k in FOREIGN_KEYS if k.table == table and k.column == column)
+            keys = t[fk.parent].select(F.col(fk.parent_key).alias("v")).distinct().withColumn("_parent", F.lit(True))
+            values = values.join(keys, "v", "left")
+            orphan = F.sum(F.when(F.col("v").isNotNull() & F.col("_parent").isNull(), F.col("c")))
         else:
-            n = violating_rows(t, rule, table, column).agg(F.count(F.lit(1)).alias("violations"))
-        parts.append(
-            n.select(
+            orphan = F.lit(None)
+        counts = values.agg(
+            F.sum(F.when(F.col("v").isNull(), F.col("c"))).alias("not_null"),
+            F.sum(F.when(F.col("v").isNotNull() & (F.col("c") > 1), F.col("c"))).alias("unique"),
+            orphan.alias("foreign_key"),
+        )
+        per_rule = [
+            F.struct(
                 F.lit(rule).alias("rule"),
                 F.lit(table).alias("table_name"),
                 F.lit(column).alias("column_name"),
-                F.col("violations").cast("bigint").alias("violations"),
+                F.coalesce(F.col(rule), F.lit(0)).cast("bigint").alias("violations"),
             )
-        )
+            for rule in sorted(rules)
+        ]
+        parts.append(counts.select(F.explode(F.array(*per_rule)).alias("r")).select("r.*"))
     return _union(parts)
 
 
