@@ -48,19 +48,26 @@ def row_text(order_id, row):
 
 
 def replay(folder, commands=None, max_seq=None):
-    orders = {r["order_id"]: {c: r[c] for c in COLS} for r in _rows(folder, "pos_orders")}
-    bills = _rows(folder, "bills")
+    names = ["pos_orders", "bills", "frauds", "employees", "discounts", "meals", "orders_details"]
+    tables = {n: _rows(folder, n) for n in names}
+    return replay_rows(tables, commands if commands is not None else _rows(folder, "order_commands"), max_seq)
+
+
+def replay_rows(tables, commands, max_seq=None):
+    """The replay over tables given as lists of row dicts."""
+    orders = {r["order_id"]: {c: r[c] for c in COLS} for r in tables["pos_orders"]}
+    bills = tables["bills"]
     has_bill = {b["order_id"] for b in bills if b["order_id"] is not None}
     next_bill = max([b["bill_id"] for b in bills], default=0)
-    next_fraud = max([f["fraud_id"] for f in _rows(folder, "frauds")], default=0)
-    emp = {e["employee_id"] for e in _rows(folder, "employees")}
-    rates = {d["discount_id"]: d["discount_sum"] for d in _rows(folder, "discounts")}
-    cost = {m["meal_id"]: m["meal_cost"] for m in _rows(folder, "meals")}
+    next_fraud = max([f["fraud_id"] for f in tables["frauds"]], default=0)
+    emp = {e["employee_id"] for e in tables["employees"]}
+    rates = {d["discount_id"]: d["discount_sum"] for d in tables["discounts"]}
+    cost = {m["meal_id"]: m["meal_cost"] for m in tables["meals"]}
     lines = {}
-    for ln in _rows(folder, "orders_details"):
+    for ln in tables["orders_details"]:
         lines.setdefault(ln["order_id"], []).append(ln)
     cmds = {}
-    for c in commands if commands is not None else _rows(folder, "order_commands"):
+    for c in commands:
         cmds.setdefault(c["seq"], c)
 
     def price(oid, discount):
