@@ -147,3 +147,33 @@ def test_order_sums_stay_exact_past_long_cents(spark):
     assert got[1] == (3, g1, g1 * Decimal("0.15"), g1 - g1 * Decimal("0.15"))
     assert got[2] == (1, None, None, None)
     assert got[3] == (1, Decimal("-0.20"), None, None)
+
+
+BATCH_QUERIES = [
+    "menu", "open_orders", "close_orders", "discounts_view", "employee_sheet", "staff_rating", "staff_fraud",
+    "daily_revenue", "close_orders_by_day", "daily_revenue_series", "priced_lines", "order_totals",
+    "waiter_daily_takings", "dish_popularity", "discount_usage", "bill_lines", "open_orders_by_waiter",
+    "staff_admission_roster", "bill_drift", "unbilled_closed_orders", "bills_on_unclosed_orders",
+    "meals_off_menu", "orders_hidden_from_reports", "fraud_by_actor", "time_sheet_validation",
+    "approx_bill_percentiles", "approx_distinct_dishes_by_waiter", "order_row_text", "check_not_null",
+    "check_unique", "check_foreign_key", "check_restrict", "integrity_audit", "delete_orders", "update_where",
+    "intake_orders", "quarantine_order_lines", "admit_orders", "make_bills", "mark_billed", "guard_updates",
+    "audit_blocked", "bill_orders", "replay_commands", "replay_final_orders", "replay_new_bills",
+    "replay_audit_log", "command_outcome_counts", "order_versions", "orders_as_of_cut", "assign_ids",
+    "dedupe_commands",
+]
+
+
+@pytest.mark.parametrize("name", BATCH_QUERIES)
+def test_no_cartesian_or_single_task_steps(spark, name):
+    plan = _plan(getattr(runs, name)(spark, data_dir("sf0.001")))
+    assert "CartesianProduct" not in plan
+    if name != "close_orders":
+        # close_orders attaches a one-row day total to every row; nothing else may loop.
+        assert "BroadcastNestedLoopJoin" not in plan
+    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+    if name != "dedupe_commands":
+        assert "MapInPandas" not in plan and "PythonMapInArrow" not in plan
+    for line in plan.splitlines():
+        if "Window [" in line:
+            assert "partition" not in line or "[]" not in line.split("partition")[0][-3:]
