@@ -127,3 +127,53 @@ def test_update_where_audits_blocked_orders(spark, small):
     audits = changes.blocked_audit_rows(t, blocked)
     assert audits.count() == report.filter("blocked").count()
     assert orders.filter(F.col("discount").isNull() & (F.col("status") != "billed")).count() == 0
+
+
+def test_store_jobs_delete_rekey_update(spark, small):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="changes-"), base_root=small)
+    t = store.tables()
+    cancelled = t.pos_orders.filter(F.col("status") == "cancelled").select("order_id")
+    report = changes.run_delete_orders(store, cancelled, "001")
+    gone = report.filter("deleted").select("order_id")
+    after = store.tables()
+    assert after.pos_orders.join(gone, "order_id", "left_semi").count() == 0
+    assert after.orders_details.join(gone, "order_id", "left_semi").count() == 0
+    assert after.pos_orders.count() == t.pos_orders.count() - gone.count()
+    assert after.orders_details.count() == t.orders_details.count() - report.agg(F.sum("lines_removed")).first()[0]
+
+    ids = after.pos_orders.filter(F.col("status").isin("open", "billed")).select(
+        "order_id", (F.col("order_id") + 10**15).alias("new_id")
+    )
+    moved = changes.run_rekey_orders(store, ids, "002", actor="tester", now="2025-01-15 00:00:00")
+    blocked = moved.filter("outcome = 'blocked'").count()
+    later = store.tables()
+    assert later.frauds.count() == after.frauds.count() + blocked
+    assert later.pos_orders.filter(F.col("order_id") >= 10**15).count() == moved.filter("outcome = 'moved'").count()
+
+    upd = changes.run_update_where(
+        store, F.col("discount").isNull(), {"discount": F.lit(1).cast("bigint")}, "003", actor="tester",
+        now="2025-01-15 00:00:00",
+    )
+    last = store.tables()
+    assert last.pos_orders.filter(F.col("discount").isNull() & (F.col("status") != "billed")).count() == 0
+    assert last.frauds.count() == later.frauds.count() + upd.filter("blocked").count()
+
+
+def test_rekey_refuses_taken_ids(spark, small):
+    t = Tables(spark, small)
+    first = t.pos_orders.filter(F.col("status") == "open").orderBy("order_id").limit(2).select("order_id").collect()
+    a, b = first[0][0], first[1][0]
+    id_map = spark.createDataFrame([(a, b), (b, 10**15)], "order_id long, new_id long")
+    report = {r[0]: r[2] for r in changes.rekey_orders(t, id_map)[0].collect()}
+    assert report[a] == "conflict"
+
+
+def test_versions_table_compacts_to_final_rows(spark, small):
+    from tillbook.operators import replay
+
+    t = Tables(spark, small)
+    path = os.path.join(tempfile.mkdtemp(prefix="versions-"), "versions")
+    replay.append_versions(replay.order_versions(t), path, "001")
+    latest = replay.latest_versions(path, spark).drop("version", "seq")
+    final = replay.replay_commands(t).final_orders.join(latest.select("order_id"), "order_id", "left_semi")
+    same_rows(rows_of(latest), rows_of(final))

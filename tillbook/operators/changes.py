@@ -201,7 +201,9 @@ def rekey_orders(
 
     ``id_map`` holds (order_id, new_id).  A billed order is blocked by the
     guard (checked first) and audited with the proposed row under its new id;
-    an order a bill points at is restricted; the rest move with their lines.
+    an order a bill points at is restricted; a new id that is already an
+    order id, or is asked for twice, is a conflict; the rest move with their
+    lines.
     Returns (report, new orders, new lines, blocked proposals).
     """
     billed_status = t.policy.billed_status
@@ -211,9 +213,17 @@ def rekey_orders(
     mapped = t.pos_orders.join(id_map.select("order_id", "new_id"), "order_id", "inner").join(
         billed, "order_id", "left"
     )
+    taken = (
+        t.pos_orders.select(F.col("order_id").alias("new_id"))
+        .unionByName(id_map.groupBy("new_id").count().filter("count > 1").select("new_id"))
+        .distinct()
+        .withColumn("_taken", F.lit(True))
+    )
+    mapped = mapped.join(taken, "new_id", "left")
     outcome = (
         F.when(F.coalesce(F.col("status") == billed_status, F.lit(False)), "blocked")
         .when(F.col("_has_bill").isNotNull(), "restricted")
+        .when(F.col("_taken").isNotNull(), "conflict")
         .otherwise("moved")
     )
     judged = mapped.withColumn("outcome", outcome)
@@ -249,3 +259,39 @@ def rekey_orders(
         *[F.col(c).alias(f"p_{c}") for c in ORDER_VALUE_COLUMNS],
     )
     return report, new_orders, new_lines, blocked
+
+
+def run_delete_orders(store, order_ids: DataFrame, run_id: str) -> DataFrame:
+    """Delete orders with their lines in one committed run; returns the report."""
+    t = store.tables()
+    report, orders, lines = delete_orders(t, order_ids)
+    report = report.checkpoint(eager=True)
+    store.stage_snapshot("pos_orders", orders, run_id)
+    store.stage_snapshot("orders_details", lines, run_id)
+    store.commit(run_id)
+    return report
+
+
+def run_rekey_orders(store, id_map: DataFrame, run_id: str, actor: str | None = None, now=None) -> DataFrame:
+    """Move orders and their lines to new ids and log blocked moves, in one committed run."""
+    t = store.tables()
+    report, orders, lines, blocked = rekey_orders(t, id_map, actor=actor, now=now)
+    report = report.checkpoint(eager=True)
+    store.stage_snapshot("pos_orders", orders, run_id)
+    store.stage_snapshot("orders_details", lines, run_id)
+    store.stage_append("frauds", blocked_audit_rows(t, blocked), run_id)
+    store.commit(run_id)
+    return report
+
+
+def run_update_where(store, condition: Column, assignments: Mapping[str, Column], run_id: str,
+                     actor: str | None = None, now=None) -> DataFrame:
+    """Apply a guarded update as new order versions plus audit rows, in one committed run."""
+    t = store.tables()
+    report, orders, blocked = update_where(t, condition, assignments, actor=actor, now=now)
+    report = report.checkpoint(eager=True)
+    changed = orders.join(report.filter(~F.col("blocked")).select("order_id"), "order_id", "left_semi")
+    store.stage_versions("pos_orders", changed, run_id)
+    store.stage_append("frauds", blocked_audit_rows(t, blocked), run_id)
+    store.commit(run_id)
+    return report
