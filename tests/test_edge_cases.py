@@ -209,3 +209,31 @@ def test_versions_of_a_hot_order_spread_over_partitions(spark, t):
     feed = spark.createDataFrame(rows, SCHEMAS["order_commands"])
     got = sorted(rows_of(replay.order_versions(t, feed, partitions=7)))
     assert got == expected
+
+
+def test_russian_labels_drive_the_same_rules(spark):
+    from tillbook.model import Policy
+
+    # Made-up rows carrying the Russian-language labels of the preset.
+    policy = Policy.russian()
+    frames = {
+        "positions": [(1, "Официант", None, None), (2, "Повар", None, None)],
+        "employees": [(1, "Анна", "Ли", "Мэй", 1), (2, "Бо", "Ким", "Чжун", 2)],
+        "meals": [(1, "суп", D("100"))],
+        "discounts": [(1, D("0"), "нет"), (2, D("0.10"), "серебро")],
+        "pos_orders": [(1, 1, ORDER_TIME, 2, policy.open_status), (2, 2, ORDER_TIME, 1, policy.billed_status)],
+        "orders_details": [(1, 1, 2), (2, 1, 1)],
+        "bills": [(1, 2, D("100"), ORDER_TIME)],
+        "frauds": [],
+    }
+    t = Tables.of(spark, {k: _df(spark, k, v) for k, v in frames.items()}, policy)
+    lines = rows_of(reports.open_orders(t))
+    assert [(r[0], r[3], r[6]) for r in lines] == [(1, "10.00 % скидка по карте серебро", D("180"))]
+    flags = {r[0]: r[2] for r in rows_of(rules.admission(t).select("order_id", "waiter", "admitted"))}
+    assert flags == {1: True, 2: False}
+    feed = spark.createDataFrame(
+        [(1, ORDER_TIME, "касса", "update", 2, ["discount"], None, None, 2, None)], SCHEMAS["order_commands"]
+    )
+    r = replay.replay_commands(t, feed)
+    assert [row[2] for row in rows_of(r.outcomes)] == ["blocked"]
+    assert rows_of(r.audit_log)[0][4].startswith(policy.audit_prefix)
