@@ -38,7 +38,8 @@ def admission(t: Tables, new_orders: DataFrame | None = None) -> DataFrame:
     """``new_orders`` with ``admitted``: the waiter holds an allowed role."""
     orders = t.pos_orders if new_orders is None else new_orders
     ok = allowed_staff(t).select(F.col("employee_id").alias("waiter")).distinct().withColumn("_ok", F.lit(True))
-    return orders.join(ok, "waiter", "left").withColumn("admitted", F.col("_ok").isNotNull()).drop("_ok")
+    judged = orders.join(ok, "waiter", "left").withColumn("admitted", F.col("_ok").isNotNull())
+    return judged.select(*orders.columns, "admitted")
 
 
 def admit_orders(t: Tables, new_orders: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
