@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.columns import full_name, order_row_text as row_text
 from tillbook.model import SUM_AMOUNT
-from tillbook.plans.pricing import bill_amount, order_gross, order_sums, priced_lines, rated_orders
+from tillbook.plans.pricing import bill_amount, order_gross, order_sums, price_lines, priced_lines, rated_orders
 from tillbook.plans.reports import close_orders_rows, employee_sheet
 from tillbook.sources.tables import Tables
 
@@ -110,13 +110,11 @@ GROUP BY o.discount
 def bill_lines(t: Tables) -> DataFrame:
     """Every line of every billed order with its current price and net cost, per bill."""
     bills = t.bills.filter(F.col("order_id").isNotNull()).select("bill_id", "order_id")
-    priced = priced_lines(t).select("order_id", "meal_id", "qty", "net")
-    meals = t.meals.select("meal_id", "meal_name", F.col("meal_cost").alias("price"))
-    return (
-        bills.join(priced, "order_id", "inner")
-        .join(meals, "meal_id", "inner")
-        .select("bill_id", "order_id", "meal_name", "price", "qty", "net")
+    orders = rated_orders(t).select("order_id", "rate")
+    priced = price_lines(t, orders, meal_columns=("meal_name",)).select(
+        "order_id", "meal_name", F.col("meal_cost").alias("price"), "qty", "net"
     )
+    return bills.join(priced, "order_id", "inner").select("bill_id", "order_id", "meal_name", "price", "qty", "net")
 
 
 BILL_LINES_SQL = """

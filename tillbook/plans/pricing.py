@@ -28,14 +28,14 @@ def rated_orders(t: Tables, orders: DataFrame | None = None) -> DataFrame:
     return orders.join(d, "discount", "inner")
 
 
-def price_lines(t: Tables, orders: DataFrame) -> DataFrame:
+def price_lines(t: Tables, orders: DataFrame, meal_columns: tuple[str, ...] = ()) -> DataFrame:
     """Lines of ``orders`` (which must carry ``order_id`` and ``rate``) priced.
 
     Inner joins: a line needs its order and a known dish.  Extra columns of
-    ``orders`` are carried along.
+    ``orders`` and the named ``meal_columns`` are carried along.
     """
     lines = t.orders_details
-    meals = t.meals.select("meal_id", "meal_cost")
+    meals = t.meals.select("meal_id", "meal_cost", *[c for c in meal_columns if c != "meal_cost"])
     priced = lines.join(meals, "meal_id", "inner").join(orders, "order_id", "inner")
     amounts = line_amounts(F.col("meal_cost"), F.col("qty"), F.col("rate"))
     return priced.select("*", *[c.alias(n) for n, c in amounts.items()])
