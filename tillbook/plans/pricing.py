@@ -72,9 +72,12 @@ def _gross_value() -> F.Column:
     )
 
 
-def order_sums(t: Tables, orders: DataFrame) -> DataFrame:
+def order_sums(t: Tables, orders: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Per order of ``orders`` (order_id, rate): priced line count, gross, discount and net.
 
+    Columns named in ``carry`` (attributes of the order) ride along as extra
+    grouping keys, which saves joining the orders side a second time.
+
     The rate is one value per order, so the sums of ``cost*qty*rate`` and of
     ``cost*qty - cost*qty*rate`` over its lines equal ``G*rate`` and
     ``G - G*rate`` for the summed gross ``G``, exactly.  Lines are summed in
@@ -84,13 +87,14 @@ def order_sums(t: Tables, orders: DataFrame) -> DataFrame:
     meals = t.meals.select("meal_id", "meal_cost")
     per_order = (
         t.orders_details.join(meals, "meal_id", "inner")
-        .join(orders.select("order_id", "rate"), "order_id", "inner")
-        .groupBy("order_id", "rate")
+        .join(orders.select("order_id", "rate", *carry), "order_id", "inner")
+        .groupBy("order_id", "rate", *carry)
         .agg(F.count(F.lit(1)).alias("lines"), *_sum_gross())
         .withColumn("_g", _gross_value())
     )
     return per_order.select(
         "order_id",
+        *carry,
         "lines",
         F.col("_g").cast(SUM_AMOUNT).alias("gross"),
         (F.col("_g") * F.col("rate")).cast(SUM_AMOUNT).alias("discount_amount"),
