@@ -78,6 +78,8 @@ def make_bills(t: Tables, requests: DataFrame, first_bill_id: int | None = None)
     rows are numbered in seq order after the largest existing bill id and dated
     with the request time.
     """
+    # Read twice below (first request per order, and each request); keep one copy.
+    requests = requests.checkpoint(eager=True)
     orders = t.pos_orders.select("order_id", "discount").withColumn("_known", F.lit(True))
     existing = t.bills.filter(F.col("order_id").isNotNull()).select("order_id").distinct().withColumn(
         "_has_bill", F.lit(True)
