@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir, rows_of
+from helpers import data_dir, rows_of
 from tillbook.operators import ordered
 from tillbook.plans import analytics, reports, runs
 from tillbook.sources.tables import Tables, load_table, load_tables

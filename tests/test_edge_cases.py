@@ -10,7 +10,7 @@ from decimal import Decimal as D
 
 import pytest
 
-from conftest import rows_of
+from helpers import rows_of
 from tillbook.model import SCHEMAS
 from tillbook.operators import changes, replay, rules
 from tillbook.plans import reports

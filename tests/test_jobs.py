@@ -8,7 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir, rows_of, same_rows
+from helpers import data_dir, rows_of, same_rows
 from tillbook.model import APP_TABLES
 from tillbook.operators import changes, integrity, intake
 from tillbook.plans import jobs

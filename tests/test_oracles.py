@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import duck, rows_of, same_rows
+from helpers import duck, rows_of, same_rows
 from tillbook.operators import changes, integrity, intake, rules
 from tillbook.plans import analytics, jobs, pricing, reports, runs
 

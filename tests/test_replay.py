@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import rows_of, same_rows
+from helpers import rows_of, same_rows
 import sequential_model
 from tillbook.operators import replay
 from tillbook.plans import runs
