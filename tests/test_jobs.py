@@ -177,3 +177,31 @@ def test_versions_table_compacts_to_final_rows(spark, small):
     latest = replay.latest_versions(path, spark).drop("version", "seq")
     final = replay.replay_commands(t).final_orders.join(latest.select("order_id"), "order_id", "left_semi")
     same_rows(rows_of(latest), rows_of(final))
+
+
+def test_append_bills_fills_defaults_numbers_ids_and_closes_orders(spark, small):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="append-"), base_root=small)
+    t = store.tables()
+    open_ids = [r[0] for r in t.pos_orders.filter("status = 'open'").join(t.bills.select("order_id"), "order_id", "left_anti").orderBy("order_id").limit(2).collect()]
+    billed_id = t.pos_orders.filter("status = 'billed'").join(t.bills.select("order_id"), "order_id", "left_anti").orderBy("order_id").first()[0]
+    taken_id = t.bills.filter("order_id is not null").orderBy("order_id").first()["order_id"]
+    rows = spark.createDataFrame(
+        [(open_ids[0], 1), (open_ids[1], 2), (billed_id, 3), (taken_id, 4), (10**15, 5)], "order_id long, n long"
+    )
+    stored, held = intake.append_rows(store, "bills", rows.drop("n"), "001", order_by=["order_id"], actor="tester",
+                                      now="2025-02-01 00:00:00")
+    held_rows = held.collect()
+    assert {r["order_id"]: r["reason"] for r in held_rows} == {taken_id: "unique:order_id", 10**15: "foreign_key:order_id"}
+    got = {r["order_id"]: r for r in stored.collect()}
+    assert set(got) == {open_ids[0], open_ids[1], billed_id}
+    # Ids follow order_id order and rows set aside still use theirs up.
+    top = t.bills.agg(F.max("bill_id")).first()[0]
+    numbered = sorted([(r["order_id"], r["bill_id"]) for r in held_rows] + [(k, r["bill_id"]) for k, r in got.items()])
+    assert [b for _, b in numbered] == [top + i for i in range(1, 6)]
+    assert all(r["paid_amount"] == 0 and str(r["date_paid"]) == "2025-02-01 00:00:00" for r in got.values())
+    after = store.tables()
+    closed = after.pos_orders.filter(F.col("order_id").isin(list(got))).select("status").distinct().collect()
+    assert [r[0] for r in closed] == ["billed"]
+    assert after.frauds.count() == t.frauds.count() + 1
+    with pytest.raises(intake.BatchRejected):
+        intake.append_rows(store, "bills", rows.drop("n"), "002", mode="strict")

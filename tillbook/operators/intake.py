@@ -12,7 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.rules import admission
+from tillbook.functions.columns import ntz
+from tillbook.model import FOREIGN_KEYS, NOT_NULL_COLUMNS, PRIMARY_KEYS, UNIQUE_COLUMNS
+from tillbook.operators.changes import apply_defaults, blocked_audit_rows, order_defaults
+from tillbook.operators.ordered import number_rows
+from tillbook.operators.rules import admission, close_billed_orders, mark_billed, max_key
 from tillbook.sources.store import TableStore
 from tillbook.sources.tables import Tables
 
@@ -106,3 +110,100 @@ def load_lines(t: Tables, lines: DataFrame, store: TableStore, run_id: str, stri
     store.stage_extra("orders_details_quarantine", judged.filter(~F.col("stored")).select(*cols, "reason"), run_id)
     store.commit(run_id)
     return judged
+
+
+def table_defaults(name: str, policy, now) -> dict:
+    """Declared column defaults per table (used for omitted columns)."""
+    stamp = ntz(now) if now is not None else F.localtimestamp()
+    return {
+        "pos_orders": order_defaults(policy, now),
+        "orders_details": {"qty": F.lit(1)},
+        "bills": {"paid_amount": F.lit(0), "date_paid": stamp},
+        "frauds": {"date_action": stamp},
+    }.get(name, {})
+
+
+def violations(t: Tables, name: str, rows: DataFrame) -> DataFrame:
+    """``rows`` of table ``name`` with ``reason``: the first declared rule each breaks, else NULL.
+
+    NOT NULL, foreign keys (NULL references are valid), and uniqueness both
+    within the batch and against the stored table.
+    """
+    reason = F.lit(None).cast("string")
+    checks = []
+    key = PRIMARY_KEYS.get(name)
+    not_null = ([key] if key else []) + [c for tb, c in NOT_NULL_COLUMNS if tb == name]
+    for c in not_null:
+        checks.append((F.col(c).isNull(), f"not_null:{c}"))
+    out = rows
+    for i, fk in enumerate(k for k in FOREIGN_KEYS if k.table == name):
+        flag = f"_fk{i}"
+        parents = t[fk.parent].select(F.col(fk.parent_key).alias(fk.column)).distinct().withColumn(flag, F.lit(True))
+        out = out.join(parents, fk.column, "left")
+        checks.append((F.col(fk.column).isNotNull() & F.col(flag).isNull(), f"foreign_key:{fk.column}"))
+    unique = ([key] if key else []) + [c for tb, c in UNIQUE_COLUMNS if tb == name]
+    for i, c in enumerate(unique):
+        flag = f"_u{i}"
+        batch = rows.filter(F.col(c).isNotNull()).groupBy(c).count().filter("count > 1").select(c)
+        taken = t[name].select(c).filter(F.col(c).isNotNull()).unionByName(batch).distinct().withColumn(flag, F.lit(True))
+        out = out.join(taken, c, "left")
+        checks.append((F.col(flag).isNotNull(), f"unique:{c}"))
+    for cond, label in reversed(checks):
+        reason = F.when(cond, F.lit(label)).otherwise(reason)
+    return out.withColumn("reason", reason).select(*rows.columns, "reason")
+
+
+def append_rows(
+    store: TableStore,
+    name: str,
+    rows: DataFrame,
+    run_id: str,
+    mode: str = "quarantine",
+    order_by: list | None = None,
+    actor: str | None = None,
+    now=None,
+) -> tuple[DataFrame, DataFrame]:
+    """Bulk insert into table ``name`` as one committed run; returns (stored, set aside).
+
+    Omitted columns take their declared defaults (an explicit NULL stays
+    NULL); a missing serial key is numbered after the stored maximum in
+    ``order_by`` order; orders from staff not allowed to open them are dropped
+    silently; rows breaking a declared rule are set aside with the rule
+    (``quarantine``) or fail the whole batch (``strict``).  Stored bills close
+    their orders, and closing an order already billed writes an audit row.
+    """
+    t = store.tables()
+    filled = apply_defaults(rows, table_defaults(name, t.policy, now), name)
+    key = PRIMARY_KEYS.get(name)
+    if key and key not in rows.columns:
+        keyed = filled.drop(key)
+        filled = number_rows(keyed, order_by or keyed.columns, key, start=max_key(t[name], key))
+        filled = filled.select(*t[name].columns)
+    if name == "pos_orders":
+        filled = admission(t, filled).filter("admitted").drop("admitted")
+    judged = violations(t, name, filled).checkpoint(eager=True)
+    bad = judged.filter(F.col("reason").isNotNull())
+    if mode == "strict" and bad.limit(1).count() > 0:
+        raise BatchRejected(f"batch for {name} holds rows that break a constraint")
+    good = judged.filter(F.col("reason").isNull()).drop("reason")
+    store.stage_append(name, good, run_id)
+    store.stage_extra(f"{name}_quarantine", bad, run_id)
+    if name == "bills":
+        closing = mark_billed(t, good)
+        store.stage_versions(
+            "pos_orders",
+            close_billed_orders(t.pos_orders.join(good.select("order_id"), "order_id", "left_semi"), good, t.policy.billed_status),
+            run_id,
+        )
+        audited = closing.filter("audited").select("order_id").join(t.pos_orders, "order_id")
+        blocked = audited.select(
+            F.col("order_id").alias("seq"),
+            (F.lit(actor) if actor is not None else F.current_user()).alias("actor"),
+            (ntz(now) if now is not None else F.localtimestamp()).alias("ts"),
+            "order_id",
+            *[F.col(c).alias(f"p_{c}") for c in ("waiter", "order_date", "discount")],
+            F.lit(t.policy.billed_status).alias("p_status"),
+        )
+        store.stage_append("frauds", blocked_audit_rows(t, blocked), run_id)
+    store.commit(run_id)
+    return good, bad
