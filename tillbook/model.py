@@ -155,6 +155,7 @@ class Policy:
 
     open_status: str = "open"
     billed_status: str = "billed"
+    cancelled_status: str = "cancelled"
     allowed_roles: tuple[str, ...] = ("waiter", "administrator")
     audit_prefix: str = "Attempt to change closed order "
     discount_label_infix: str = " % discount with card "
@@ -166,6 +167,7 @@ class Policy:
         return Policy(
             open_status="Заказ открыт",
             billed_status="Счет выдан для оплаты",
+            cancelled_status="Заказ отменен",
             allowed_roles=("Официант", "Администратор"),
             audit_prefix="Попытка изменить закрытый заказ ",
             discount_label_infix=" % скидка по карте ",

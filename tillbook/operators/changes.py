@@ -177,7 +177,7 @@ def delete_orders(t: Tables, order_ids: DataFrame) -> tuple[DataFrame, DataFrame
 
 def purge_cancelled_orders(t: Tables) -> DataFrame:
     """Report of deleting every cancelled order with its lines (billed ones refused)."""
-    ids = t.pos_orders.filter(F.col("status") == "cancelled").select("order_id")
+    ids = t.pos_orders.filter(F.col("status") == t.policy.cancelled_status).select("order_id")
     report, _, _ = delete_orders(t, ids)
     return report
 
