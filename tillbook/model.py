@@ -167,7 +167,6 @@ class Policy:
         return Policy(
             open_status="Заказ открыт",
             billed_status="Счет выдан для оплаты",
-            cancelled_status="Заказ отменен",
             allowed_roles=("Официант", "Администратор"),
             audit_prefix="Попытка изменить закрытый заказ ",
             discount_label_infix=" % скидка по карте ",
