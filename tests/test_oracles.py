@@ -7,6 +7,7 @@ import pytest
 from helpers import duck, rows_of, same_rows
 from tillbook.operators import changes, integrity, intake, rules
 from tillbook.plans import analytics, jobs, pricing, reports, runs
+from tillbook.streaming import streams
 
 CASES = {
     "menu": (runs.menu, reports.MENU_SQL),
@@ -54,6 +55,11 @@ CASES = {
     "end_of_day_close": (runs.end_of_day_close, jobs.END_OF_DAY_SQL),
     "dedupe_commands": (runs.dedupe_commands, runs.DEDUPE_COMMANDS_SQL),
     "load_tables": (runs.load_tables, runs.LOAD_TABLES_SQL),
+    "publish_reports": (runs.publish_reports, reports.PUBLISH_REPORTS_SQL),
+    "stream_admit_orders": (runs.stream_admit_orders, streams.STREAM_ADMIT_ORDERS_SQL),
+    "stream_line_validation": (runs.stream_line_validation, streams.STREAM_LINE_VALIDATION_SQL),
+    "stream_daily_revenue": (runs.stream_daily_revenue, streams.STREAM_DAILY_REVENUE_SQL),
+    "stream_waiter_revenue": (runs.stream_waiter_revenue, streams.STREAM_WAITER_REVENUE_SQL),
 }
 
 
