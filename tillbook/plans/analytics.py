@@ -414,7 +414,7 @@ GROUP BY p.bill_day, order_id, order_date, waiter_name
 """
 
 
-def approx_bill_percentiles(t: Tables, accuracy: int = 100_000) -> DataFrame:
+def approx_bill_percentiles(t: Tables, accuracy: int = 10_000) -> DataFrame:
     """Approximate median and 90th percentile of bill amounts per day.
 
     ``percentile_approx`` keeps a bounded quantile sketch per day and merges
