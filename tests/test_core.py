@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from helpers import data_dir, rows_of
+from helpers import data_dir, rows_of, same_rows
 from tillbook.operators import ordered
 from tillbook.plans import analytics, reports, runs
 from tillbook.sources.tables import Tables, load_table, load_tables
@@ -177,3 +177,19 @@ def test_no_cartesian_or_single_task_steps(spark, name):
     for line in plan.splitlines():
         if "Window [" in line:
             assert "partition" not in line or "[]" not in line.split("partition")[0][-3:]
+
+
+def test_bucketed_tables_give_same_results_without_shuffling_lines(spark):
+    from tillbook.plans import analytics
+    from tillbook.sources.tables import save_bucketed
+
+    root = data_dir("sf0.001")
+    loc = tempfile.mkdtemp(prefix="bucketed-")
+    save_bucketed(Tables(spark, root), "tb_bucketed_test", loc, 8)
+    bucketed = Tables.from_catalog(spark, "tb_bucketed_test")
+    plain = Tables(spark, root)
+    for fn in (analytics.order_totals, reports.open_orders, analytics.bill_lines):
+        same_rows(rows_of(fn(bucketed)), rows_of(fn(plain)))
+    plan = _plan(analytics.order_totals(bucketed))
+    scans = [l for l in plan.splitlines() if "FileScan" in l and "orders_details" in l]
+    assert scans and all("SelectedBucketsCount" in l or "Bucketed: true" in l for l in scans)

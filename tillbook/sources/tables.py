@@ -89,6 +89,12 @@ class Tables:
     def of(cls, spark: SparkSession, frames: Mapping[str, DataFrame], policy: Policy = DEFAULT_POLICY) -> "Tables":
         return cls(spark, None, {k: conform(v, k) for k, v in frames.items()}, policy)
 
+    @classmethod
+    def from_catalog(cls, spark: SparkSession, namespace: str, policy: Policy = DEFAULT_POLICY) -> "Tables":
+        """Tables saved in the session catalog under ``namespace`` (see ``save_bucketed``)."""
+        frames = {n: conform(spark.table(f"{namespace}.{n}"), n) for n in ALL_TABLES if spark.catalog.tableExists(f"{namespace}.{n}")}
+        return cls(spark, None, frames, policy)
+
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
             if name not in SCHEMAS:
@@ -131,3 +137,26 @@ def load_tables(spark: SparkSession, root: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Tables joined on order_id by almost every report and rule.
+ORDER_KEYED = ("pos_orders", "orders_details", "bills")
+
+
+def save_bucketed(t: Tables, namespace: str, location: str, buckets: int) -> list[str]:
+    """Save every table to the catalog, the order-keyed ones bucketed and sorted by ``order_id``.
+
+    With the same bucket count on both sides, joins and per-order sums on
+    ``order_id`` read matching buckets and skip the shuffle of the largest
+    tables.  Read them back with ``Tables.from_catalog``.
+    """
+    spark = t.spark
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION '{location}'")
+    saved = []
+    for name in ALL_TABLES:
+        writer = t[name].write.format("parquet").mode("overwrite")
+        if name in ORDER_KEYED:
+            writer = writer.bucketBy(buckets, "order_id").sortBy("order_id")
+        writer.saveAsTable(f"{namespace}.{name}")
+        saved.append(name)
+    return saved
