@@ -205,3 +205,13 @@ def test_append_bills_fills_defaults_numbers_ids_and_closes_orders(spark, small)
     assert after.frauds.count() == t.frauds.count() + 1
     with pytest.raises(intake.BatchRejected):
         intake.append_rows(store, "bills", rows.drop("n"), "002", mode="strict")
+
+
+def test_store_refuses_a_run_id_older_than_the_last_commit(spark, small):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="order-"), base_root=small)
+    t = store.tables()
+    store.stage_append("frauds", t.frauds.limit(0), "002")
+    store.commit("002")
+    store.commit("002")
+    with pytest.raises(ValueError):
+        store.commit("001")
