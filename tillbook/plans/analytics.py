@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.columns import full_name, order_row_text as row_text
 from tillbook.model import SUM_AMOUNT
-from tillbook.plans.pricing import bill_amount, order_gross, order_sums, price_lines, priced_lines, rated_orders
+from tillbook.plans.pricing import bill_amount, order_gross, order_sums, price_lines, rated_orders
 from tillbook.plans.reports import close_orders_rows, employee_sheet
 from tillbook.sources.tables import Tables
 
