@@ -11,6 +11,7 @@ from decimal import Decimal
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import HealthCheck, given, settings, strategies as st
 from pyspark.sql import functions as F
 
 from helpers import data_dir, rows_of, same_rows
@@ -193,3 +194,20 @@ def test_bucketed_tables_give_same_results_without_shuffling_lines(spark):
     plan = _plan(analytics.order_totals(bucketed))
     scans = [l for l in plan.splitlines() if "FileScan" in l and "orders_details" in l]
     assert scans and all("SelectedBucketsCount" in l or "Bucketed: true" in l for l in scans)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    st.lists(st.tuples(st.one_of(st.none(), st.integers(-3, 3)), st.sampled_from(["a", "b", None])), max_size=60),
+    st.integers(1, 9),
+    st.integers(1, 5),
+)
+def test_numbering_matches_python_sort(spark, monkeypatch, rows, partitions, chunk):
+    monkeypatch.setattr(ordered, "COPY_CHUNK", chunk)
+    df = spark.createDataFrame(rows, "k long, s string")
+    got = rows_of(ordered.number_rows(df, ["k", "s"], "n", start=10, partitions=partitions))
+    assert sorted(r[2] for r in got) == list(range(11, 11 + len(rows)))
+    order = sorted(got, key=lambda r: r[2])
+    keys = [(r[0] is None, r[0] or 0, r[1] is None, r[1] or "") for r in order]
+    assert keys == sorted(keys)
+    assert collections.Counter((r[0], r[1]) for r in got) == collections.Counter(rows)
