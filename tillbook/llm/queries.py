@@ -11,6 +11,7 @@ from tillbook.llm.mixing import mix_sources
 from tillbook.llm.near_duplicates import near_duplicate_groups
 from tillbook.llm.quality_grades import grade_documents, train_grades
 from tillbook.llm.repeated_lines import drop_repeated_lines
+from tillbook.llm.repeated_passages import drop_repeated_passages
 from tillbook.llm.secrets import KINDS, find_secrets, span_text
 from tillbook.llm.web_archive import archive_and_index
 
@@ -75,3 +76,8 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near-duplicate documents, by runs of four words."""
     return near_duplicate_groups(table(spark, folder, "documents"), width=4)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document stands in earlier documents."""
+    return drop_repeated_passages(table(spark, folder, "documents")).drop("kept")

@@ -76,7 +76,7 @@ def slices(batches: Iterator[pa.RecordBatch], text: str = "text", size: int = SL
             at = upto
 
 
-def _power_tables(n: int) -> list[np.ndarray]:
+def power_tables(n: int) -> list[np.ndarray]:
     if not _powers or len(_powers[0]) < n:
         size = max(n, SLICE_BYTES + 1)
         with np.errstate(over="ignore"):
@@ -102,7 +102,7 @@ def find_words(column: pa.Array) -> Words:
     here = inside[1:-1]
     start = np.flatnonzero(here & (~inside[:-2] | first[:-1]))
     end = np.flatnonzero(here & (~inside[2:] | first[1:])) + 1
-    up, down = _power_tables(n)
+    up, down = power_tables(n)
     total = np.zeros(n + 1, dtype=np.uint64)
     np.cumsum(_LETTERS[data] * up[:n], out=total[1:])
     key = mix((total[end] - total[start]) * down[start])
