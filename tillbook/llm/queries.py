@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.decontamination import find_leaks
 from tillbook.llm.fertility import judge_fertility
+from tillbook.llm.language_model import score_texts
 from tillbook.llm.mixing import mix_sources
 from tillbook.llm.near_duplicates import near_duplicate_groups
 from tillbook.llm.quality_grades import grade_documents, train_grades
@@ -81,3 +82,9 @@ def document_copies(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document stands in earlier documents."""
     return drop_repeated_passages(table(spark, folder, "documents")).drop("kept")
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How probable every text is under a model of four fifths of the documents."""
+    number = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary"))
+    return score_texts(table(spark, folder, "documents"), number % 5 == 1)

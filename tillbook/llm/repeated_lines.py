@@ -62,12 +62,18 @@ def _near_lines(first: DataFrame, edits: int, scratch: Scratch) -> DataFrame:
     for i, letters in enumerate(LETTER_SETS):
         counts = counts.bitwiseOR(F.shiftleft(F.length(F.translate("line", letters, "")).cast("long"), 21 * i))
     sized = first.withColumn("length", F.length("line")).where(F.col("length") >= max(LEAST_FUZZY, edits + 1)).withColumn("counts", counts)
-    index = sized.select(F.explode(_index_keys(edits)).alias("key"), F.struct("length", "hash", "counts").alias("a"))
-    look = sized.select(F.explode(_lookup_keys(edits)).alias("key"), F.struct("length", "hash", "counts").alias("b"))
+    about = F.struct("length", "hash", "counts")
+    keyed = scratch.save(sized.select(about.alias("about"), _index_keys(edits).alias("index"), _lookup_keys(edits).alias("look")), "line-keys")
+    index = keyed.select(F.explode("index").alias("key"), F.col("about").alias("a"))
+    look = keyed.select(F.explode("look").alias("key"), F.col("about").alias("b"))
     close = (F.col("b.length") > F.col("a.length")) | ((F.col("b.length") == F.col("a.length")) & (F.col("b.hash") > F.col("a.hash")))
-    for i in range(len(LETTER_SETS)):
-        a, b = (F.shiftright(f"{side}.counts", 21 * i).bitwiseAND(F.lit(2**21 - 1)) for side in "ab")
-        close = close & (F.abs(a - b) <= edits)
+    # Of the letters of each set, and of all others, one line may have more than the other by one per edit, all sets together.
+    longer = F.col("b.length") - F.col("a.length")
+    outside = [F.shiftright(f"{side}.counts", 21 * i).bitwiseAND(F.lit(2**21 - 1)) for side in "ab" for i in range(len(LETTER_SETS))]
+    more = [longer - (b - a) for a, b in zip(outside[: len(LETTER_SETS)], outside[len(LETTER_SETS) :], strict=True)]
+    more.append(longer - sum(more, F.lit(0)))
+    for sign in (1, -1):
+        close = close & (sum((F.greatest(sign * m, F.lit(0)) for m in more), F.lit(0)) <= edits)
     pairs = index.alias("x").join(look.alias("y"), (F.col("x.key") == F.col("y.key")) & close)
     pairs = scratch.save(pairs.select(F.col("a.hash").alias("a"), F.col("b.hash").alias("b")).distinct(), "line-pairs")
     ids = small_side(scratch.save(pairs.select(F.explode(F.array("a", "b")).alias("hash")).distinct(), "paired-lines"))
