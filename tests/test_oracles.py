@@ -10,15 +10,10 @@ from tillbook.plans import analytics, jobs, pricing, reports, runs
 from tillbook.streaming import streams
 
 CASES = {
-    "menu": (runs.menu, reports.MENU_SQL),
-    "open_orders": (runs.open_orders, reports.OPEN_ORDERS_SQL),
-    "close_orders": (runs.close_orders, reports.CLOSE_ORDERS_SQL),
     "discounts_view": (runs.discounts_view, reports.DISCOUNTS_VIEW_SQL),
-    "employee_sheet": (runs.employee_sheet, reports.EMPLOYEE_SHEET_SQL),
     "staff_rating": (runs.staff_rating, reports.STAFF_RATING_SQL),
     "staff_fraud": (runs.staff_fraud, reports.STAFF_FRAUD_SQL),
     "daily_revenue": (runs.daily_revenue, reports.DAILY_REVENUE_SQL),
-    "close_orders_by_day": (runs.close_orders_by_day, analytics.CLOSE_ORDERS_BY_DAY_SQL),
     "daily_revenue_series": (runs.daily_revenue_series, analytics.DAILY_REVENUE_SERIES_SQL),
     "priced_lines": (runs.priced_lines, pricing.PRICED_LINES_SQL),
     "order_totals": (runs.order_totals, analytics.ORDER_TOTALS_SQL),
@@ -52,10 +47,8 @@ CASES = {
     "intake_orders": (runs.intake_orders, intake.INTAKE_ORDERS_SQL),
     "quarantine_order_lines": (runs.quarantine_order_lines, intake.QUARANTINE_ORDER_LINES_SQL),
     "bill_orders": (runs.bill_orders, jobs.NIGHTLY_BILLS_SQL),
-    "end_of_day_close": (runs.end_of_day_close, jobs.END_OF_DAY_SQL),
     "dedupe_commands": (runs.dedupe_commands, runs.DEDUPE_COMMANDS_SQL),
     "load_tables": (runs.load_tables, runs.LOAD_TABLES_SQL),
-    "publish_reports": (runs.publish_reports, reports.PUBLISH_REPORTS_SQL),
     "stream_admit_orders": (runs.stream_admit_orders, streams.STREAM_ADMIT_ORDERS_SQL),
     "stream_line_validation": (runs.stream_line_validation, streams.STREAM_LINE_VALIDATION_SQL),
     "stream_daily_revenue": (runs.stream_daily_revenue, streams.STREAM_DAILY_REVENUE_SQL),

@@ -263,23 +263,31 @@ def rekey_orders(
 
 def run_delete_orders(store, order_ids: DataFrame, run_id: str) -> DataFrame:
     """Delete orders with their lines in one committed run; returns the report."""
+    done = store.report(run_id)
+    if done is not None:
+        return done
     t = store.tables()
     report, orders, lines = delete_orders(t, order_ids)
     report = report.checkpoint(eager=True)
     store.stage_snapshot("pos_orders", orders, run_id)
     store.stage_snapshot("orders_details", lines, run_id)
+    store.stage_extra("report", report, run_id)
     store.commit(run_id)
     return report
 
 
 def run_rekey_orders(store, id_map: DataFrame, run_id: str, actor: str | None = None, now=None) -> DataFrame:
     """Move orders and their lines to new ids and log blocked moves, in one committed run."""
+    done = store.report(run_id)
+    if done is not None:
+        return done
     t = store.tables()
     report, orders, lines, blocked = rekey_orders(t, id_map, actor=actor, now=now)
     report = report.checkpoint(eager=True)
     store.stage_snapshot("pos_orders", orders, run_id)
     store.stage_snapshot("orders_details", lines, run_id)
     store.stage_append("frauds", blocked_audit_rows(t, blocked), run_id)
+    store.stage_extra("report", report, run_id)
     store.commit(run_id)
     return report
 
@@ -287,11 +295,16 @@ def run_rekey_orders(store, id_map: DataFrame, run_id: str, actor: str | None =
 def run_update_where(store, condition: Column, assignments: Mapping[str, Column], run_id: str,
                      actor: str | None = None, now=None) -> DataFrame:
     """Apply a guarded update as new order versions plus audit rows, in one committed run."""
+    done = store.report(run_id)
+    if done is not None:
+        return done
     t = store.tables()
     report, orders, blocked = update_where(t, condition, assignments, actor=actor, now=now)
     report = report.checkpoint(eager=True)
-    changed = orders.join(report.filter(~F.col("blocked")).select("order_id"), "order_id", "left_semi")
+    open_match = F.coalesce(condition, F.lit(False)) & ~F.coalesce(F.col("status") == t.policy.billed_status, F.lit(False))
+    changed = orders.join(t.pos_orders.filter(open_match).select("order_id"), "order_id", "left_semi")
     store.stage_versions("pos_orders", changed, run_id)
     store.stage_append("frauds", blocked_audit_rows(t, blocked), run_id)
+    store.stage_extra("report", report, run_id)
     store.commit(run_id)
     return report

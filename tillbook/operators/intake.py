@@ -172,6 +172,9 @@ def append_rows(
     (``quarantine``) or fail the whole batch (``strict``).  Stored bills close
     their orders, and closing an order already billed writes an audit row.
     """
+    done = store.report(run_id, f"{name}_stored")
+    if done is not None:
+        return done, store.report(run_id, f"{name}_quarantine")
     t = store.tables()
     filled = apply_defaults(rows, table_defaults(name, t.policy, now), name)
     key = PRIMARY_KEYS.get(name)
@@ -187,6 +190,7 @@ def append_rows(
         raise BatchRejected(f"batch for {name} holds rows that break a constraint")
     good = judged.filter(F.col("reason").isNull()).drop("reason")
     store.stage_append(name, good, run_id)
+    store.stage_extra(f"{name}_stored", good, run_id)
     store.stage_extra(f"{name}_quarantine", bad, run_id)
     if name == "bills":
         closing = mark_billed(t, good)

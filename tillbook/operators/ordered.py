@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -123,7 +123,7 @@ def flag_out_of_order(
 
     ``seq`` must be unique.  Rows are range-partitioned and sorted on ``seq``
     and checkpointed; each partition's maximum ``ts`` gives the running
-    maximum carried into the next, and a vectorised pass inside each partition
+    maximum carried into the next, and a running maximum inside each partition
     finishes the comparison.
     """
     spark = df.sparkSession
@@ -142,39 +142,8 @@ def flag_out_of_order(
         m = maxima.get(p)
         if m is not None and (running is None or m > running):
             running = m
-    schema = T.StructType(fixed.schema.fields + [T.StructField(flag_col, T.BooleanType(), True)])
-    return fixed.withColumn("_p", F.spark_partition_id()).mapInPandas(
-        _late_marker(carried, ts_col, flag_col), T.StructType(schema.fields + [T.StructField("_p", T.IntegerType())])
-    ).drop("_p")
-
-
-def _micros(value) -> int:
-    import datetime as dt
-
-    return (value - dt.datetime(1970, 1, 1)) // dt.timedelta(microseconds=1)
-
-
-def _late_marker(carried: list, ts_col: str, flag_col: str):
-    import numpy as np
-
-    floor = np.iinfo(np.int64).min
-    carried_us = [floor if c is None else _micros(c) for c in carried]
-
-    def run(batches):
-        prev = None
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            if prev is None:
-                prev = carried_us[int(pdf["_p"].iloc[0])]
-            v = pdf[ts_col].values.astype("datetime64[us]").astype(np.int64)
-            running = np.maximum.accumulate(v)
-            before = np.empty_like(v)
-            before[0] = prev
-            before[1:] = np.maximum(running[:-1], prev)
-            pdf[flag_col] = v < before
-            prev = max(prev, int(running[-1]))
-            cols = [c for c in pdf.columns if c not in ("_p", flag_col)] + [flag_col, "_p"]
-            yield pdf[cols]
-
-    return run
+    ts_type = fixed.schema[ts_col].dataType
+    before = F.element_at(F.array(*[F.lit(None if c is None else c.isoformat(sep=" ")).cast(ts_type) for c in carried]), F.col("_p") + 1)
+    within = Window.partitionBy("_p").orderBy(seq_col).rowsBetween(Window.unboundedPreceding, -1)
+    late = F.coalesce(F.col(ts_col) < F.greatest(before, F.max(ts_col).over(within)), F.lit(False))
+    return fixed.withColumn("_p", F.spark_partition_id()).withColumn(flag_col, late).drop("_p")

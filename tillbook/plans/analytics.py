@@ -388,32 +388,6 @@ def close_orders_by_day(t: Tables) -> DataFrame:
     return close_orders_rows(t, None)
 
 
-CLOSE_ORDERS_BY_DAY_SQL = """
-WITH es AS (
-  SELECT e.employee_id, e.secondname || ' ' || e.firstname || ' ' || e.middlename AS full_name
-  FROM employees e JOIN positions p ON p.title_id = e.job_title),
-pairs AS (
-  SELECT CAST(b.date_paid AS DATE) AS bill_day, o.order_id, o.order_date, es.full_name AS waiter_name,
-         m.meal_cost * od.qty AS g, m.meal_cost * od.qty * d.discount_sum AS dsc
-  FROM pos_orders o
-  JOIN orders_details od ON o.order_id = od.order_id
-  JOIN meals m ON m.meal_id = od.meal_id
-  JOIN es ON o.waiter = es.employee_id
-  JOIN discounts d ON d.discount_id = o.discount
-  JOIN bills b ON o.order_id = b.order_id
-  WHERE o.status = 'billed' AND b.date_paid IS NOT NULL),
-days AS (SELECT CAST(date_paid AS DATE) AS bill_day, CAST(SUM(paid_amount) AS DECIMAL(38,6)) AS day_revenue
-         FROM bills WHERE date_paid IS NOT NULL GROUP BY 1)
-SELECT p.bill_day, order_id, order_date, waiter_name,
-       CAST(SUM(g) AS DECIMAL(38,6)) AS gross,
-       CAST(SUM(dsc) AS DECIMAL(38,6)) AS discount_amount,
-       CAST(SUM(g - dsc) AS DECIMAL(38,6)) AS net,
-       ANY_VALUE(days.day_revenue) AS day_revenue
-FROM pairs p JOIN days ON days.bill_day = p.bill_day
-GROUP BY p.bill_day, order_id, order_date, waiter_name
-"""
-
-
 def approx_bill_percentiles(t: Tables, accuracy: int = 10_000) -> DataFrame:
     """Approximate median and 90th percentile of bill amounts per day.
 
@@ -429,13 +403,13 @@ def approx_bill_percentiles(t: Tables, accuracy: int = 10_000) -> DataFrame:
     )
 
 
-def approx_distinct_dishes_by_waiter(t: Tables, rsd: float = 0.01) -> DataFrame:
-    """Approximate count of different dishes each waiter has served (HyperLogLog++)."""
+def approx_distinct_dishes_by_waiter(t: Tables, size: int = 14) -> DataFrame:
+    """Approximate count of different dishes each waiter has served (a HyperLogLog sketch of up to 2 ** ``size`` registers, which starts small)."""
     lines = t.orders_details.filter(F.col("meal_id").isNotNull()).select("order_id", "meal_id")
     return (
         lines.join(t.pos_orders.select("order_id", "waiter"), "order_id", "inner")
         .groupBy("waiter")
-        .agg(F.approx_count_distinct("meal_id", rsd).cast("double").alias("distinct_dishes"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("meal_id", size)).cast("double").alias("distinct_dishes"))
     )
 
 

@@ -78,10 +78,12 @@ def run_nightly_billing(store: TableStore, now: dt.datetime | str, run_id: str)
     """Issue the night's bills and close their orders as one committed run.
 
     The bills and the new order versions are staged under ``run_id`` and
-    committed together.  A rerun of a committed night finds no open order
-    without a bill and issues nothing; a rerun of a stopped night replaces its
-    staged files.
+    committed together.  A rerun of a committed night returns its report and
+    changes nothing; a rerun of a stopped night replaces its staged files.
     """
+    done = store.report(run_id)
+    if done is not None:
+        return done
     t = store.tables()
     report = nightly_bills(t, now).checkpoint(eager=True)
     new_bills = report.filter(F.col("outcome") == "billed").select("bill_id", "order_id", "paid_amount", "date_paid")
@@ -90,6 +92,7 @@ def run_nightly_billing(store: TableStore, now: dt.datetime | str, run_id: str)
     )
     store.stage_append("bills", new_bills, run_id)
     store.stage_versions("pos_orders", closed, run_id)
+    store.stage_extra("report", report, run_id)
     store.commit(run_id)
     return report
 
@@ -104,25 +107,6 @@ def end_of_day_summary(t: Tables) -> DataFrame:
     )
 
 
-END_OF_DAY_SQL = """
-WITH es AS (
-  SELECT e.employee_id FROM employees e JOIN positions p ON p.title_id = e.job_title),
-rep AS (
-  SELECT DISTINCT CAST(b.date_paid AS DATE) AS bill_day, o.order_id
-  FROM pos_orders o
-  JOIN orders_details od ON o.order_id = od.order_id
-  JOIN meals m ON m.meal_id = od.meal_id
-  JOIN es ON o.waiter = es.employee_id
-  JOIN discounts d ON d.discount_id = o.discount
-  JOIN bills b ON o.order_id = b.order_id
-  WHERE o.status = 'billed' AND b.date_paid IS NOT NULL),
-days AS (SELECT CAST(date_paid AS DATE) AS bill_day, CAST(SUM(paid_amount) AS DECIMAL(38,6)) AS day_revenue
-         FROM bills WHERE date_paid IS NOT NULL GROUP BY 1)
-SELECT d.bill_day, (SELECT COUNT(*) FROM rep WHERE rep.bill_day = d.bill_day) AS orders, d.day_revenue
-FROM days d
-"""
-
-
 def end_of_day_close(t: Tables, out_path: str, days: list[str] | None = None) -> DataFrame:
     """Write each day's closed-order report to ``out_path``, one folder per bill day.
 

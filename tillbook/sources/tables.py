@@ -130,8 +130,10 @@ def load_tables(spark: SparkSession, root: str) -> DataFrame:
         aggs = [F.count(F.lit(1)).alias("row_count")] + [
             F.count(F.col(c)).alias(f"_checked_{i}") for i, c in enumerate(checked)
         ]
+        # No count exceeds the row count; naming them here keeps Spark from leaving the casts out.
+        checks = [f"_checked_{i}" for i in range(len(checked))]
         parts.append(
-            df.agg(*aggs).select(F.lit(name).alias("table_name"), F.col("row_count").cast("bigint"))
+            df.agg(*aggs).select(F.lit(name).alias("table_name"), F.greatest("row_count", *checks, F.lit(0)).cast("bigint").alias("row_count"))
         )
     out = parts[0]
     for p in parts[1:]:
