@@ -1,9 +1,9 @@
 """Every report, check and job as a function of (spark, folder of tables).
 
 These are the entry points a scheduler calls: each reads the tables under
-``root`` and returns the DataFrame of its result.  Jobs that must write
-(streams, end-of-day files, table creation) write under a fresh folder in the
-session's shared checkpoint folder and return what they wrote.
+``root`` and returns the DataFrame of its result.  The tables under ``root`` are
+never changed: jobs that write do so under a fresh folder in the session's
+shared checkpoint folder, as a committed run over those tables.
 """
 
 from __future__ import annotations
@@ -31,6 +31,11 @@ def _t(spark: SparkSession, root: str) -> Tables:
     return Tables(spark, root)
 
 
+def _state(spark: SparkSession, root: str, job: str) -> TableStore:
+    """A new place for changes to the tables under ``root``."""
+    return TableStore(spark, work_dir(spark, job), base_root=root)
+
+
 # ---- reports -----------------------------------------------------------------------
 def menu(spark, root):
     return reports.menu(_t(spark, root))
@@ -176,15 +181,22 @@ def check_restrict(spark, root):
 
 
 def integrity_audit(spark, root):
-    return integrity.integrity_audit(_t(spark, root))
+    """Violations of every rule; the rows that break a rule are written to a table named by it."""
+    t = _t(spark, root)
+    integrity.write_quarantine(t, work_dir(spark, "integrity_audit"))
+    return integrity.integrity_audit(t)
 
 
 def delete_orders(spark, root):
-    return changes.purge_cancelled_orders(_t(spark, root))
+    t = _t(spark, root)
+    cancelled = t.pos_orders.filter(F.col("status") == t.policy.cancelled_status).select("order_id")
+    return changes.run_delete_orders(_state(spark, root, "delete_orders"), cancelled, "1")
 
 
 def update_where(spark, root):
-    return changes.default_missing_discounts(_t(spark, root))
+    default = F.lit(_t(spark, root).policy.default_discount).cast("bigint")
+    store = _state(spark, root, "update_where")
+    return changes.run_update_where(store, F.col("discount").isNull(), {"discount": default}, "1")
 
 
 def assign_ids(spark, root):
@@ -192,11 +204,17 @@ def assign_ids(spark, root):
 
 
 def intake_orders(spark, root):
-    return intake.intake_report(_t(spark, root))
+    """The stored orders taken in as one submitted batch, into an empty orders table."""
+    t = _t(spark, root)
+    store = TableStore(spark, work_dir(spark, "intake_orders"))
+    return intake.intake_orders(t, t.pos_orders, store, "1").select("order_id", "outcome", "reason")
 
 
 def quarantine_order_lines(spark, root):
-    return intake.line_quarantine_report(_t(spark, root))
+    """The stored lines taken in as one submitted batch, into an empty table of lines."""
+    t = _t(spark, root)
+    store = TableStore(spark, work_dir(spark, "order_lines"))
+    return intake.load_lines(t, t.orders_details, store, "1").select("order_id", "meal_id", "qty", "stored", "reason")
 
 
 # ---- rules ---------------------------------------------------------------------------------
@@ -217,11 +235,16 @@ def guard_updates(spark, root):
 
 
 def audit_blocked(spark, root):
-    return rules.audit_change_feed(_t(spark, root))
+    """The audit rows of the feed's blocked updates, appended to the audit log."""
+    store = _state(spark, root, "audit_blocked")
+    rows = rules.audit_change_feed(_t(spark, root)).checkpoint()
+    store.stage_append("frauds", rows.drop("seq"), "1")
+    store.commit("1")
+    return rows
 
 
 def bill_orders(spark, root, now: str = BILLING_NIGHT):
-    return jobs.nightly_bills(_t(spark, root), now)
+    return jobs.run_nightly_billing(_state(spark, root, "bill_orders"), now, "1")
 
 
 def end_of_day_close(spark, root):
@@ -238,7 +261,10 @@ def dedupe_commands(spark, root):
 
 
 def replay_commands(spark, root):
-    return replay.replay_commands(_t(spark, root)).outcomes
+    """Outcomes of the feed, with its order versions, bills and audit rows committed together."""
+    store = _state(spark, root, "replay_commands")
+    replay.commit_replay(store, _t(spark, root).order_commands, "1")
+    return store.report("1", "command_outcomes")
 
 
 def replay_final_orders(spark, root):
@@ -258,7 +284,12 @@ def command_outcome_counts(spark, root):
 
 
 def order_versions(spark, root):
-    return replay.order_versions(_t(spark, root))
+    """The versions are appended to a table of versions, which is then compacted to the latest of each order."""
+    base = work_dir(spark, "order_versions")
+    versions = replay.order_versions(_t(spark, root)).checkpoint()
+    replay.append_versions(versions, f"{base}/versions", "1")
+    replay.latest_versions(f"{base}/versions", spark).write.parquet(f"{base}/latest")
+    return versions
 
 
 def orders_as_of_cut(spark, root, before: str = FEED_CUT):
