@@ -9,7 +9,9 @@ A bucket may hold a large share of all documents, so its pairs are never all
 listed.  Equal sets are merged first.  Then each bucket compares its members
 with one hub, links are confirmed on the full texts, and components are formed;
 only members that are still in different components go on.  After a few hubs,
-what is left of a bucket is compared in full, so that no component is split.
+what is left of a bucket is compared in full, so that no component is split: a
+small one pair by pair, a large one in blocks whose common shingles are counted
+by a matrix product, which returns links alone.
 """
 
 from __future__ import annotations
@@ -27,6 +29,8 @@ from tillbook.llm.words import distinct_shingles, find_words, mix, slices
 
 BANDS, ROWS = 32, 3
 HUB_ROUNDS = 2
+# Buckets with more members are compared in blocks of about half as many documents as BLOCK.
+LARGE, BLOCK = 48, 1000
 # The share of equal minima may lie this far below the threshold before a pair is dropped unread (6 standard deviations).
 SLACK = 0.25
 
@@ -86,6 +90,51 @@ def _confirmer(width: int, percent: int):
     return run
 
 
+def _common(key: np.ndarray, edges: np.ndarray, columns: int = 4096) -> np.ndarray:
+    """Number of keys that each two sets have in common."""
+    doc = np.repeat(np.arange(len(edges) - 1), np.diff(edges))
+    _, column, seen = np.unique(key, return_inverse=True, return_counts=True)
+    doc, column = doc[seen[column] > 1], column[seen[column] > 1]
+    column = np.unique(column, return_inverse=True)[1]
+    order = np.argsort(column, kind="stable")
+    doc, column = doc[order], column[order]
+    common = np.zeros((len(edges) - 1,) * 2, dtype=np.float64)
+    for first in range(0, int(column[-1]) + 1 if len(column) else 0, columns):
+        a, b = np.searchsorted(column, [first, first + columns])
+        held = np.zeros((len(edges) - 1, columns), dtype=np.float32)
+        held[doc[a:b], column[a:b] - first] = 1
+        common += held @ held.T
+    return common
+
+
+def _block_linker(width: int, percent: int):
+    def run(table: pa.Table) -> pa.Table:
+        ids, groups = table.column("doc_id").combine_chunks(), table.column("component").to_numpy()
+        parts, edges = [], [np.zeros(1, dtype=np.int64)]
+        for rows in slices(iter(table.select(["text"]).combine_chunks().to_batches())):
+            key, ends = distinct_shingles(find_words(rows.column(0)), width)
+            parts.append(key)
+            edges.append(ends[1:] + edges[-1][-1])
+        edges = np.concatenate(edges)
+        common, size = _common(np.concatenate(parts), edges), np.diff(edges)
+        linked = (common > 0) & (100 * common >= percent * (size[:, None] + size - common)) & (groups[:, None] < groups)
+        a, b = np.nonzero(linked)
+        return pa.table([ids.take(pa.array(a)), ids.take(pa.array(b))], ["a", "b"])
+
+    return run
+
+
+def _links_in_blocks(large: DataFrame, docs: DataFrame, width: int, percent: int, scratch: Scratch) -> DataFrame:
+    """Links between different components in large buckets (``band``, ``n`` members, ``m``)."""
+    ids = small_side(scratch.save(large.select("m.doc_id").distinct(), "large-ids"))
+    blocks = F.ceil(2 * F.col("n") / BLOCK).cast("int")
+    own = F.pmod(F.xxhash64("m.doc_id"), blocks).cast("int")
+    cells = large.select("band", "m.doc_id", "m.component", own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
+    cells = cells.join(docs.join(ids, "doc_id", "left_semi"), "doc_id").groupBy("band", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    return scratch.save(cells.applyInArrow(_block_linker(width, percent), f"a {id_type}, b {id_type}"), "block-links")
+
+
 def _alike(a: str, b: str, percent: int) -> Column:
     """Whether sizes and minima of two sets allow the wanted similarity.
 
@@ -154,15 +203,17 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
             hubs = members.groupBy("band").agg(F.min_by("m", order).alias("hub"))
             apart = F.col("m.component") != F.col("hub.component")
         else:
+            sizes = scratch.save(members.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > LARGE), "large")
+            large = members.join(small_side(sizes), "band")
+            links = links.unionByName(_links_in_blocks(large, docs, width, percent, scratch))
+            members = members.join(small_side(sizes), "band", "left_anti")
             hubs = members.select("band", F.col("m").alias("hub"))
             apart = F.col("m.component") < F.col("hub.component")
         met = members.alias("x").join(hubs.alias("y"), (F.col("x.band") == F.col("y.band")) & apart & _alike("m", "hub", percent))
         pairs = met.select(F.least("m.doc_id", "hub.doc_id").alias("a"), F.greatest("m.doc_id", "hub.doc_id").alias("b")).distinct()
         pairs = scratch.save(pairs, f"pairs-{k}")
-        if pairs.isEmpty():
-            if k < HUB_ROUNDS:
-                continue
-            break
+        if k < HUB_ROUNDS and pairs.isEmpty():
+            continue
         links = links.unionByName(_confirm(pairs, docs, width, percent, scratch, f"round-{k}"))
         groups = connected_components(links, scratch, f"groups-{k}")
     if groups is None:
