@@ -220,7 +220,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
         groups = connected_components(links, scratch, "groups")
     return (
         sketches.select("doc_id", "n_shingles")
-        .join(small_side(groups), F.col("doc_id") == F.col("node"), "left")
+        .join(groups, F.col("doc_id") == F.col("node"), "left")
         .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
         .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
     )
@@ -231,4 +231,4 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     scratch = Scratch(docs.sparkSession, "kept-documents")
     groups = near_duplicate_groups(docs, width, percent)
     dropped = scratch.save(groups.where("not kept").select(F.col("doc_id").alias("_dropped")).distinct(), "dropped")
-    return docs.join(small_side(dropped), F.col("doc_id") == F.col("_dropped"), "left_anti")
+    return docs.join(dropped, F.col("doc_id") == F.col("_dropped"), "left_anti")

@@ -11,6 +11,7 @@ positions are ranked in two rounds only, and most never take part one by one:
 2. For the few runs left, Spark sorts the strings of full length.
 
 Ranks are 64-bit fingerprints, which are equal for equal strings in all tasks.
+They grow with the corpus, so they reach the texts by shuffled joins.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.llm.scratch import Scratch, small_side
+from tillbook.llm.scratch import Scratch
 from tillbook.llm.words import mix, power_tables, slices, text_bytes
 
 GRAM = 20
@@ -157,10 +158,10 @@ def drop_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
         F.collect_set(F.when(F.col("repeated"), F.col("run"))).alias("repeated"),
         F.collect_set(F.when(~F.col("repeated"), F.col("run"))).alias("varied"),
     )
-    marks = small_side(scratch.save(marks, "marks"))
+    marks = scratch.save(marks, "marks")
     strings = docs.join(marks.where(F.size("varied") > 0), "id").select("doc_id", "id", "text", "repeated", "varied").mapInArrow(strings_of, "id long, string long")
     again = strings.withColumn("earliest", F.min("id").over(Window.partitionBy("string"))).where("earliest < id")
-    again = small_side(scratch.save(again.groupBy("id").agg(F.collect_set("string").alias("strings")), "strings"))
+    again = scratch.save(again.groupBy("id").agg(F.collect_set("string").alias("strings")), "strings")
     marked = docs.join(marks, "id", "left").join(again, "id", "left").select("doc_id", "id", "text", "repeated", "varied", "strings")
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return marked.mapInArrow(cut, f"doc_id {id_type}, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
