@@ -5,11 +5,12 @@ single-character edits and one is cut into ``edits + 1`` segments, at least one
 segment stands unchanged in the other, at a place and in a line length that the
 number of edits bounds.  Lines are therefore indexed by their segments, and
 each line looks up only the substrings that can match a segment of a line of
-its own length or up to ``edits`` shorter.  Candidates are confirmed by the
-banded edit distance.
+its own length or up to ``edits`` shorter.  Lines that share such a key are
+compared by the banded edit distance until an earlier neighbour is found.
 
-All of it is built-in column functions.  Lines travel as hashes; texts are never
-shuffled unless the tables joined to them have grown beyond a checked size.
+All of it is built-in column functions.  Lines travel as hashes; only the texts of
+lines that share a key are shuffled, unless the tables joined to texts have
+grown beyond a checked size.
 """
 
 from __future__ import annotations
@@ -22,8 +23,7 @@ from tillbook.llm.scratch import Scratch, small_side
 EDITS = 2
 # Shorter lines count as repeated only if they are equal: two edits turn most short words into each other.
 LEAST_FUZZY = 20
-# An edit changes the number of characters outside each of these sets by one at most.
-LETTER_SETS = ("aeio", "nrst", "dhlu")
+BLANKS = " \t\n\v\f\r"
 
 
 def _segment(line: str, length: Column, i: int, edits: int, shift: Column | int = 0) -> Column:
@@ -33,54 +33,47 @@ def _segment(line: str, length: Column, i: int, edits: int, shift: Column | int
     return F.xxhash64(length, F.lit(i), F.substring(F.col(line), start + 1 + shift, end - start))
 
 
-def _index_keys(edits: int) -> Column:
-    return F.array(*[_segment("line", F.col("length"), i, edits) for i in range(edits + 1)])
-
-
-def _lookup_keys(edits: int) -> Column:
-    """The substrings that can equal a segment of a line that is ``shorter`` by 0 to ``edits`` characters."""
-    keys = []
+def _line_keys(edits: int) -> Column:
+    """The line's own segments, then the substrings that can equal a segment of a line shorter by 0 to ``edits`` characters."""
+    own = [_segment("line", F.col("length"), i, edits) for i in range(edits + 1)]
+    looked_up = []
     for shorter in range(edits + 1):
         for i in range(edits + 1):
             low, high = max(-i, shorter - (edits - i)), min(i, shorter + (edits - i))
-            keys += [_segment("line", F.col("length") - shorter, i, edits, shift) for shift in range(low, high + 1)]
-    return F.array(*keys)
+            looked_up += [_segment("line", F.col("length") - shorter, i, edits, shift) for shift in range(low, high + 1) if shorter or shift]
+    return F.array(*own, *looked_up)
+
+
+def _has_word(line: Column) -> Column:
+    return F.ltrim(line, F.lit(BLANKS)) != ""
 
 
 def _lines(docs: DataFrame) -> DataFrame:
     """One row per line with a word: the row it is in, its place, its hash; ``at`` orders all lines of the corpus."""
     return (
         docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row"), F.posexplode(F.split("text", "\n")).alias("place", "line"))
-        .where(F.col("line").rlike(r"[^\x20\x09-\x0D]"))
+        .where(_has_word(F.col("line")))
         .select(F.xxhash64("line").alias("hash"), F.struct(F.isnull("doc_id").alias("last"), "doc_id", "row", "place").alias("at"), "line")
     )
 
 
 def _near_lines(first: DataFrame, edits: int, scratch: Scratch) -> DataFrame:
     """Hashes of lines that lie within ``edits`` edits of a line that stands earlier."""
-    counts = F.lit(0).cast("long")
-    for i, letters in enumerate(LETTER_SETS):
-        counts = counts.bitwiseOR(F.shiftleft(F.length(F.translate("line", letters, "")).cast("long"), 21 * i))
-    sized = first.withColumn("length", F.length("line")).where(F.col("length") >= max(LEAST_FUZZY, edits + 1)).withColumn("counts", counts)
-    about = F.struct("length", "hash", "counts")
-    keyed = scratch.save(sized.select(about.alias("about"), _index_keys(edits).alias("index"), _lookup_keys(edits).alias("look")), "line-keys")
-    index = keyed.select(F.explode("index").alias("key"), F.col("about").alias("a"))
-    look = keyed.select(F.explode("look").alias("key"), F.col("about").alias("b"))
-    close = (F.col("b.length") > F.col("a.length")) | ((F.col("b.length") == F.col("a.length")) & (F.col("b.hash") > F.col("a.hash")))
-    # Of the letters of each set, and of all others, one line may have more than the other by one per edit, all sets together.
-    longer = F.col("b.length") - F.col("a.length")
-    outside = [F.shiftright(f"{side}.counts", 21 * i).bitwiseAND(F.lit(2**21 - 1)) for side in "ab" for i in range(len(LETTER_SETS))]
-    more = [longer - (b - a) for a, b in zip(outside[: len(LETTER_SETS)], outside[len(LETTER_SETS) :], strict=True)]
-    more.append(longer - sum(more, F.lit(0)))
-    for sign in (1, -1):
-        close = close & (sum((F.greatest(sign * m, F.lit(0)) for m in more), F.lit(0)) <= edits)
-    pairs = index.alias("x").join(look.alias("y"), (F.col("x.key") == F.col("y.key")) & close)
-    pairs = scratch.save(pairs.select(F.col("a.hash").alias("a"), F.col("b.hash").alias("b")).distinct(), "line-pairs")
-    ids = small_side(scratch.save(pairs.select(F.explode(F.array("a", "b")).alias("hash")).distinct(), "paired-lines"))
-    texts = scratch.save(first.join(ids, "hash", "left_semi"), "paired-texts")
-    side = lambda name: texts.select(F.col("hash").alias(name), F.struct("at", "line").alias(f"of_{name}"))
-    both = pairs.join(side("a"), "a").join(side("b"), "b").where(F.levenshtein("of_a.line", "of_b.line", edits) >= 0)
-    return both.select(F.when(F.col("of_a.at") > F.col("of_b.at"), F.col("a")).otherwise(F.col("b")).alias("hash")).distinct()
+    sized = first.withColumn("length", F.length("line")).where(F.col("length") >= max(LEAST_FUZZY, edits + 1))
+    keyed = scratch.save(sized.select("hash", _line_keys(edits).alias("keys")), "line-keys")
+    keys = keyed.select("hash", F.posexplode("keys").alias("i", "key"))
+    # Most keys belong to one line alone, so texts are fetched only for the lines that share one.
+    shared = keys.groupBy("key").agg(F.min("hash").alias("low"), F.max("hash").alias("high"), F.min("i").alias("i"))
+    shared = scratch.save(shared.where((F.col("low") != F.col("high")) & (F.col("i") <= edits)).select("key"), "shared-keys")
+    met = keys.join(small_side(shared), "key", "left_semi").groupBy("key", "hash").agg((F.min("i") <= edits).alias("own"))
+    met = scratch.save(met, "met")
+    ids = small_side(scratch.save(met.select("hash").distinct(), "met-lines"))
+    texts = first.join(ids, "hash", "left_semi").select("hash", "at", "line").dropDuplicates(["hash"])
+    placed = scratch.save(met.join(texts, "hash"), "placed")
+    # A line needs one earlier neighbour, so the search for it ends with the first and lists no pairs.
+    earlier = (F.col("x.key") == F.col("y.key")) & (F.col("y.at") < F.col("x.at")) & (F.col("x.own") | F.col("y.own"))
+    near = F.levenshtein("x.line", "y.line", edits) >= 0
+    return placed.alias("x").join(placed.alias("y"), earlier & near, "left_semi").select("hash").distinct()
 
 
 def drop_repeated_lines(docs: DataFrame, edits: int = EDITS, most: float = 1.0) -> DataFrame:
@@ -109,7 +102,7 @@ def drop_repeated_lines(docs: DataFrame, edits: int = EDITS, most: float = 1.0)
     return (
         docs.withColumn("_row", F.xxhash64("doc_id", "text"))
         .join(small_side(gone), "_row", "left")
-        .withColumn("n_lines", F.coalesce(F.size(F.filter(pieces, lambda x: x.rlike(r"[^\x20\x09-\x0D]"))), F.lit(0)).cast("long"))
+        .withColumn("n_lines", F.coalesce(F.size(F.filter(pieces, _has_word)), F.lit(0)).cast("long"))
         .withColumn("n_removed", F.coalesce(F.size("_gone"), F.lit(0)).cast("long"))
         .withColumn("n_removed", F.when(F.col("n_removed") <= most * F.col("n_lines"), F.col("n_removed")).otherwise(0))
         .withColumn("text", F.when(F.col("n_removed") == 0, F.col("text")).otherwise(kept))
