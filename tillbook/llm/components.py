@@ -28,6 +28,14 @@ def _star(edges: DataFrame, large: bool) -> DataFrame:
     return pairs.where("u != v").distinct()
 
 
+def _unsettled(edges: DataFrame) -> bool:
+    """Whether some node has two smaller neighbours, or one that has a smaller one itself."""
+    ends = edges.select(F.col("u").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down"))
+    ends = ends.unionByName(edges.select(F.col("v").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down")))
+    nodes = ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return nodes.where("up > 1 or (up = 1 and down = 1)").count() > 0
+
+
 def connected_components(edges: DataFrame, scratch: Scratch, name: str = "components") -> DataFrame:
     """The smallest node that each node with an edge can reach.
 
@@ -37,13 +45,9 @@ def connected_components(edges: DataFrame, scratch: Scratch, name: str = "compon
     """
     a, b = (F.col(c) for c in edges.columns)
     now = scratch.save(edges.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).where("u != v").distinct(), f"{name}-0")
-    check = lambda df: df.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-    seen, step = check(now), 0
-    while seen[0]:
+    step = 0
+    while _unsettled(now):
         step += 1
         now = scratch.save(_star(_star(now, True), False), f"{name}-{step}")
         scratch.drop(f"{name}-{step - 1}")
-        before, seen = seen, check(now)
-        if before == seen:
-            break
     return now.select(F.col("u").alias("node"), F.col("v").alias("component"))

@@ -216,6 +216,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
             continue
         links = links.unionByName(_confirm(pairs, docs, width, percent, scratch, f"round-{k}"))
         groups = connected_components(links, scratch, f"groups-{k}")
+        links = groups.toDF("a", "b")  # says the same as all links so far, in fewer rows
     if groups is None:
         groups = connected_components(links, scratch, "groups")
     return (
