@@ -26,13 +26,17 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def clean_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without lines that stand elsewhere already; those made mostly of such lines are left to the next stage."""
-    cleaned = drop_repeated_lines(docs, most=0.5)
+    """Documents without lines that stand elsewhere already.
+
+    Copies go first, as whole documents: without the lines they share with the
+    original, they would leave scraps that no longer resemble it.
+    """
+    cleaned = drop_repeated_lines(drop_near_duplicates(docs))
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 
 def keep_first_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates."""
+    """One document of each group of near duplicates, which may have become alike only without their common lines."""
     return drop_near_duplicates(docs)
 
 

@@ -76,14 +76,13 @@ def _near_lines(first: DataFrame, edits: int, scratch: Scratch) -> DataFrame:
     return placed.alias("x").join(placed.alias("y"), earlier & near, "left_semi").select("hash").distinct()
 
 
-def drop_repeated_lines(docs: DataFrame, edits: int = EDITS, most: float = 1.0) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
     """Take out each line that equals an earlier line, or lies within ``edits`` edits of one.
 
     Lines are the parts of ``text`` between line feeds; earlier means a smaller
     ``doc_id`` (NULL last), or further up in the same text.  The comparison is with
     the corpus as given, so a line also goes if the earlier one goes itself.
-    Lines without a word stay.  A text that would lose more than the share ``most`` of
-    its lines is a copy rather than a text with a few common lines; it stays whole.  All columns and rows stay; ``n_lines`` (lines with a
+    Lines without a word stay.  All columns and rows stay; ``n_lines`` (lines with a
     word) and ``n_removed`` are added.  A NULL text stays NULL and has no lines.
     Exact copies of a row, id included, are treated alike.
     """
@@ -104,7 +103,6 @@ def drop_repeated_lines(docs: DataFrame, edits: int = EDITS, most: float = 1.0)
         .join(small_side(gone), "_row", "left")
         .withColumn("n_lines", F.coalesce(F.size(F.filter(pieces, _has_word)), F.lit(0)).cast("long"))
         .withColumn("n_removed", F.coalesce(F.size("_gone"), F.lit(0)).cast("long"))
-        .withColumn("n_removed", F.when(F.col("n_removed") <= most * F.col("n_lines"), F.col("n_removed")).otherwise(0))
         .withColumn("text", F.when(F.col("n_removed") == 0, F.col("text")).otherwise(kept))
         .select(*[F.col(c) for c in docs.columns if c not in ("n_lines", "n_removed")], "n_lines", "n_removed")
     )
