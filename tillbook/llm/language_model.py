@@ -1,15 +1,15 @@
 """Score texts with a hierarchical Pitman-Yor language model.
 
-The words that follow a common word are the customers of that word's
-restaurant; everyone at a table eats the same dish, the next word.  Each table
-sends one customer to the parent that all contexts share, whose own tables are
-served evenly from the vocabulary and one unknown word.  Words after rarer words,
-and first words, go to the parent at once.
-
-Seats are drawn by Gibbs sampling.  Given the number of tables in each
-restaurant, the seating of one word doesn't depend on other words, so Spark
-samples words in parallel and only those totals, one for each context, are shared
-between sweeps.  A word's predictive probabilities are averaged over the last samples.
+Every word of the training texts has a restaurant, whose customers are the words
+that follow it; a text's first word follows the edge of a text.  Everyone at a
+table eats the same dish, the next word.  Each table sends one customer to the
+parent that all contexts share, whose own tables are served evenly from the
+vocabulary and one unknown word.  What follows an unknown word is up to the parent.
+
+Seats are drawn by Gibbs sampling.  Given the number of tables in each restaurant
+and the parent's probability of each word, the seating of one word in one restaurant
+doesn't depend on any other, so Spark seats all pairs of words in parallel.  Totals by
+word and by context are tables too, and are joined to the pairs in each sweep.
 """
 
 from __future__ import annotations
@@ -20,62 +20,55 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
-from tillbook.llm.scratch import Scratch
-from tillbook.llm.words import find_words, slices
+from tillbook.llm.scratch import Scratch, small_side
+from tillbook.llm.words import find_words, mix, slices
 
-# Words with a restaurant of their own, the most frequent ones.
-CONTEXTS = 128
 SWEEPS, SAMPLES = 2, 4
 STRENGTH = 1.0
-END = np.uint64(0x5E4D_0F7E_C7ED_0001)
-# Distinct keys that a task holds before it passes their counts on.
+# Stands for the edge of a text: the last token of each, and what the first one follows.
+EDGE = np.uint64(0x5E4D_0F7E_C7ED_0001)
+# Distinct pairs that a task holds before it passes their counts on.
 HELD = 1_500_000
 
 
-def _tokens(column: pa.Array, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text, key and context (0: none) of all tokens: the words of each text, then its end."""
+def _tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text, key and context of all tokens: the words of each text, then its end."""
     words = find_words(column)
     ends = np.cumsum(words.counts)
-    key = np.insert(words.key, ends, END)
-    doc = np.insert(words.doc, ends, np.arange(words.docs))
-    context = np.zeros(len(key), dtype=np.int64)
-    if len(contexts):
-        at = np.minimum(np.searchsorted(contexts, key[:-1]), len(contexts) - 1)
-        context[1:] = np.where((contexts[at] == key[:-1]) & (doc[1:] == doc[:-1]), at + 1, 0)
-    return doc, key, context
+    key = np.insert(words.key, ends, EDGE)
+    return np.insert(words.doc, ends, np.arange(words.docs)), key, np.append(EDGE, key[:-1])
 
 
-def _counter(contexts: np.ndarray):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
-
-        def merged() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-            key, context, n = (np.concatenate(x) for x in zip(*held, strict=True))
-            order = np.lexsort((context, key))
-            key, context, n = key[order], context[order], n[order]
-            new = np.flatnonzero(np.append(True, (key[1:] != key[:-1]) | (context[1:] != context[:-1])))
-            return key[new], context[new], np.add.reduceat(n, new)
+def _pair(word: np.ndarray, context: np.ndarray) -> np.ndarray:
+    return mix(mix(context) + word)
 
-        def batch(key: np.ndarray, context: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
-            return pa.record_batch([pa.array(key.view(np.int64)), pa.array(context), pa.array(n)], ["word", "context", "n"])
 
-        for rows in slices(batches):
-            _, key, context = _tokens(rows.column(0), contexts)
-            held.append((key, context, np.ones(len(key), dtype=np.int64)))
-            if sum(len(k) for k, _, _ in held) > 2 * HELD:
-                held = [merged()]
-                if len(held[0][0]) > HELD:
-                    yield batch(*held.pop())
-        if held:
-            yield batch(*merged())
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each word follows each context in texts that aren't held out; pairs of held-out texts count 0."""
+    held: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
 
-    return run
+    def merged() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        key, context, n = (np.concatenate(x) for x in zip(*held, strict=True))
+        pair = _pair(key, context)
+        order = np.argsort(pair)
+        new = np.flatnonzero(np.diff(pair[order], prepend=~pair[order[:1]]))
+        return key[order[new]], context[order[new]], np.add.reduceat(n[order], new)
 
+    def batch(key: np.ndarray, context: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch([pa.array(key.view(np.int64)), pa.array(context.view(np.int64)), pa.array(n)], ["word", "context", "n"])
 
-def _count(train: DataFrame, contexts: np.ndarray) -> DataFrame:
-    counted = train.select("text").mapInArrow(_counter(contexts), "word long, context long, n long")
-    return counted.groupBy("word", "context").agg(F.sum("n").alias("n"))
+    for rows in slices(batches):
+        doc, key, context = _tokens(rows.column(0))
+        train = ~rows.column(1).to_numpy(zero_copy_only=False).astype(bool)
+        held.append((key, context, train[doc].astype(np.int64)))
+        if sum(len(k) for k, _, _ in held) > 2 * HELD:
+            held = [merged()]
+            if len(held[0][0]) > HELD:
+                yield batch(*held.pop())
+    if held:
+        yield batch(*merged())
 
 
 def seat(customers: np.ndarray, pull: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
@@ -95,48 +88,83 @@ def seat(customers: np.ndarray, pull: np.ndarray, discount: float, rng: np.rando
         group = 1 if seated < 32 else seated
 
 
-class Seating:
-    """What the sampling of single words needs to know of all others: discounts, and totals by context (0: the parent)."""
-
-    def __init__(self, customers: np.ndarray, tables: np.ndarray, discounts: tuple[float, float], vocabulary: int):
-        self.customers, self.tables, self.discounts, self.even = customers, tables, discounts, 1 / (vocabulary + 1)
-
-    def sample(self, word: np.ndarray, context: np.ndarray, n: np.ndarray, words: int, seed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Average tables by entry and by word, share of each entry's own customers, and parent's probability of each word."""
-        rng = np.random.default_rng(seed)
-        upper, lower = self.discounts
-        own = context > 0
-        direct = np.bincount(word, np.where(own, 0, n), minlength=words)
-        tables = np.where(own, 1.0, 0.0)
-        sums = [np.zeros(len(n)), np.zeros(words), np.zeros(len(n)), np.zeros(words)]
-        for sweep in range(SWEEPS + SAMPLES):
-            guests = direct + np.bincount(word, tables, minlength=words)
-            below = seat(guests, np.full(words, (STRENGTH + lower * self.tables[0]) * self.even), lower, rng)
-            parent = (guests - lower * below + (STRENGTH + lower * self.tables[0]) * self.even) / (STRENGTH + self.customers[0])
-            pull = (STRENGTH + upper * self.tables[context]) * parent[word]
-            tables = np.where(own, seat(n, pull, upper, rng), 0.0)
-            if sweep >= SWEEPS:
-                share = np.where(own, (n - upper * tables) / (STRENGTH + self.customers[context]), 0.0)
-                for total, value in zip(sums, (tables, below, share, parent), strict=True):
-                    total += value / SAMPLES
-        return tuple(sums)
-
-
-def _entries(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
-    """Row, context and count of all entries of a batch of words."""
-    lists = rows.column(1)
-    flat = lists.flatten()
-    sizes = lists.value_lengths().to_numpy(zero_copy_only=False)
-    return np.repeat(np.arange(len(lists)), sizes), flat.field(0).to_numpy(), flat.field(1).to_numpy(), int(rows.column(0)[0].as_py() % 2**31)
-
-
-def _discount(counts: DataFrame, where: str) -> float:
+def _seated(rows: DataFrame, discount: float) -> DataFrame:
+    """Add ``tables``, the average number that ``n`` customers take if a new table has the weight ``pull``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                n, pull = (batch.column(batch.schema.get_field_index(c)).to_numpy() for c in ("n", "pull"))
+                rng = np.random.default_rng(batch.column(0)[0].as_py() % 2**31)
+                tables = (n > 0).astype(np.float64)
+                more = np.flatnonzero(n > 1)
+                tables[more] = sum(seat(n[more], pull[more], discount, rng) for _ in range(SAMPLES)) / SAMPLES
+                yield pa.record_batch([*batch.columns, pa.array(tables)], [*batch.schema.names, "tables"])
+
+    return rows.mapInArrow(run, StructType([*rows.schema.fields, StructField("tables", DoubleType())]))
+
+
+def _discount(once: int, twice: int) -> float:
     """The usual estimate from the numbers of entries seen once and twice."""
-    once, twice = counts.where(where).agg(F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
     return min(0.95, max(0.05, once / (once + 2 * twice))) if once else 0.5
 
 
-def score_texts(docs: DataFrame, held_out: Column, contexts: int = CONTEXTS) -> DataFrame:
+def _seen(column: str) -> list[Column]:
+    return [F.count_if(F.col(column) == times) for times in (1, 2)]
+
+
+def _learn(docs: DataFrame, scratch: Scratch) -> tuple[DataFrame, int, int]:
+    """``chance`` of every word after every context that ``docs`` hold, with the word's count in training; tokens and vocabulary of training."""
+    pairs = scratch.save(docs.select("text", "held_out").mapInArrow(_count, "word long, context long, n long").groupBy("word", "context").agg(F.sum("n").alias("n")), "pairs")
+    # At first each pair has one table.
+    tables = F.count_if(F.col("n") > 0).cast("double")
+    words = scratch.save(pairs.groupBy("word").agg(F.sum("n").alias("count"), tables.alias("guests")), "words")
+    contexts = scratch.save(pairs.groupBy("context").agg(F.sum("n").alias("customers"), tables.alias("taken")), "contexts")
+    tokens, vocabulary, *seen = words.agg(F.sum("count"), F.count_if(F.col("count") > 0), *_seen("guests")).first()
+    upper, lower = _discount(*pairs.agg(*_seen("n")).first()), _discount(*seen)
+    even, below = 1 / (vocabulary + 1), float(vocabulary)
+
+    for sweep in range(SWEEPS + 1):
+        pull = F.lit((STRENGTH + lower * below) * even)
+        parent = scratch.save(_seated(words.select("word", "count", F.col("guests").alias("n"), pull.alias("pull")), lower), f"parent-{sweep}")
+        guests, below = (x or 0.0 for x in parent.agg(F.sum("n"), F.sum("tables")).first())
+        served = (F.col("n") - lower * F.col("tables") + (STRENGTH + lower * below) * even) / (STRENGTH + guests)
+        parent = small_side(parent.select("word", "count", served.alias("parent")))
+        met = pairs.join(parent, "word").join(small_side(contexts), "context")
+        new = STRENGTH + upper * F.col("taken")
+        if sweep == SWEEPS:
+            break
+        seated = scratch.save(_seated(met.select("word", "context", "n", (new * F.col("parent")).alias("pull")), upper).drop("pull"), f"seated-{sweep}")
+        scratch.drop("pairs" if sweep == 0 else f"seated-{sweep - 1}")
+        pairs = seated
+        words = scratch.save(words.select("word", "count").join(pairs.groupBy("word").agg(F.sum("tables").alias("guests")), "word"), f"words-{sweep}")
+        contexts = scratch.save(contexts.select("context", "customers").join(pairs.groupBy("context").agg(F.sum("tables").alias("taken")), "context"), f"contexts-{sweep}")
+
+    chance = (F.col("n") - upper * F.col("tables") + new * F.col("parent")) / (STRENGTH + F.col("customers"))
+
+    def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            word, context = (rows.column(i).to_numpy().view(np.uint64) for i in (0, 1))
+            yield pa.record_batch([pa.array(_pair(word, context).view(np.int64)), *rows.columns[2:]], ["pair", "count", "chance"])
+
+    model = scratch.save(met.select("word", "context", "count", chance.alias("chance")).mapInArrow(named, "pair long, count long, chance double"), "model")
+    scratch.drop(f"seated-{SWEEPS - 1}")
+    return model, tokens or 0, vocabulary
+
+
+def _uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pairs of each text, and how many times it holds them."""
+    for rows in slices(batches):
+        doc, key, context = _tokens(rows.column(1))
+        pair = _pair(key, context)
+        order = np.lexsort((pair, doc))
+        doc, pair = doc[order], pair[order]
+        new = np.flatnonzero(np.append(True, (doc[1:] != doc[:-1]) | (pair[1:] != pair[:-1])))
+        times = np.diff(np.append(new, len(doc)))
+        yield pa.record_batch([rows.column(0).take(pa.array(doc[new])), pa.array(pair[new].view(np.int64)), pa.array(times)], ["doc_id", "pair", "times"])
+
+
+def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     """Log10 probability of every whole text under a model of the texts that aren't held out.
 
     Takes ``doc_id`` and ``text``; ``held_out`` is a condition on them.  Returns per row
@@ -145,72 +173,16 @@ def score_texts(docs: DataFrame, held_out: Column, contexts: int = CONTEXTS) ->
     ``score``; ``perplexity`` is 10 to the power of minus the score per token.  A NULL
     text has an end only.  Rows that share an id get their mean.
     """
-    spark = docs.sparkSession
-    scratch = Scratch(spark, "language-model")
+    scratch = Scratch(docs.sparkSession, "language-model")
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    train = docs.where("not held_out")
-    words = scratch.save(_count(train, np.zeros(0, np.uint64)), "words")
-    tokens, vocabulary = words.agg(F.sum("n"), F.count(F.lit(1))).first()
-    tokens = tokens or 0
-    top = [r["word"] for r in words.orderBy(F.desc("n"), "word").limit(contexts).collect()]
-    keys = np.sort(np.array(top, dtype=np.int64).view(np.uint64))
-    pairs = scratch.save(_count(train, keys), "pairs")
-    by_word = scratch.save(pairs.groupBy("word").agg(F.collect_list(F.struct("context", "n")).alias("entries")), "entries")
-
-    customers, tables = np.zeros(len(keys) + 1), np.zeros(len(keys) + 1)
-    for context, n, distinct in pairs.groupBy("context").agg(F.sum("n"), F.count(F.lit(1))).collect():
-        customers[context], tables[context] = n, distinct
-    direct = customers[0]
-    tables[0], customers[0] = vocabulary, direct + tables[1:].sum()
-    state = Seating(customers, tables, (_discount(pairs, "context > 0"), _discount(words, "true")), vocabulary)
-
-    def totals(batches: Iterator[pa.RecordBatch], state=state) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(state.tables))
-        for rows in batches:
-            if rows.num_rows:
-                word, context, n, seed = _entries(rows)
-                above, below, _, _ = state.sample(word, context, n, rows.num_rows, seed)
-                total += np.bincount(context, above, minlength=len(total))
-                total[0] += below.sum()
-        yield pa.record_batch([pa.array(np.arange(len(total))), pa.array(total)], ["context", "tables"])
-
-    for context, n in by_word.mapInArrow(totals, "context long, tables double").groupBy("context").agg(F.sum("tables")).collect():
-        tables[context] = n
-    customers[0] = direct + tables[1:].sum()
-    state = Seating(customers, tables, state.discounts, vocabulary)
-
-    def predict(batches: Iterator[pa.RecordBatch], state=state) -> Iterator[pa.RecordBatch]:
-        for rows in batches:
-            if rows.num_rows:
-                word, context, n, seed = _entries(rows)
-                _, _, share, parent = state.sample(word, context, n, rows.num_rows, seed)
-                lists = rows.column(1)
-                edges = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False))])
-                shares = pa.MapArray.from_arrays(pa.array(edges, pa.int32()), pa.array(context), pa.array(share))
-                yield pa.record_batch([rows.column(0), pa.array(np.bincount(word, n, minlength=rows.num_rows).astype(np.int64)), pa.array(parent), shares], ["word", "n", "parent", "shares"])
-
-    model = scratch.save(by_word.mapInArrow(predict, "word long, n long, parent double, shares map<long,double>"), "model")
-
-    def uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in slices(batches):
-            doc, key, context = _tokens(rows.column(1), keys)
-            order = np.lexsort((context, key, doc))
-            doc, key, context = doc[order], key[order], context[order]
-            new = np.flatnonzero(np.append(True, (doc[1:] != doc[:-1]) | (key[1:] != key[:-1]) | (context[1:] != context[:-1])))
-            times = np.diff(np.append(new, len(doc)))
-            yield pa.record_batch([rows.column(0).take(pa.array(doc[new])), pa.array(key[new].view(np.int64)), pa.array(context[new] + (times << 16))], ["doc_id", "word", "use"])
-
+    model, tokens, vocabulary = _learn(docs, scratch)
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    used = docs.select("doc_id", "text").mapInArrow(uses, f"doc_id {id_type}, word long, use long")
-    context, times = F.col("use").bitwiseAND(F.lit(65535)), F.shiftright("use", 16)
-    # What a restaurant leaves to its parent: all of it where there is no context.
-    rest = np.where(np.arange(len(tables)) > 0, (STRENGTH + state.discounts[0] * tables) / (STRENGTH + customers), 1.0)
-    unseen = (STRENGTH + state.discounts[1] * tables[0]) * state.even / (STRENGTH + customers[0])
-    chance = F.coalesce(F.try_element_at("shares", context), F.lit(0.0)) + F.element_at(F.lit(rest.tolist()), (context + 1).cast("int")) * F.coalesce("parent", F.lit(float(unseen)))
-    base = (F.coalesce("n", F.lit(0)) + 0.5) / (tokens + 0.5 * (vocabulary + 1))
-    sums = used.join(model.hint("shuffle_hash"), "word", "left").groupBy("doc_id").agg(
-        F.sum(times).alias("n_tokens"), F.sum(F.when(F.col("n") > 0, times).otherwise(0)).alias("n_known"),
-        F.sum(times * F.log10(base)).alias("base_score"), F.sum(times * F.log10(chance)).alias("score"),
+    used = docs.select("doc_id", "text").mapInArrow(_uses, f"doc_id {id_type}, pair long, times long")
+    times = F.col("times")
+    base = (F.col("count") + 0.5) / (tokens + 0.5 * (vocabulary + 1))
+    sums = used.join(model.hint("shuffle_hash"), "pair").groupBy("doc_id").agg(
+        F.sum(times).alias("n_tokens"), F.sum(F.when(F.col("count") > 0, times).otherwise(0)).alias("n_known"),
+        F.sum(times * F.log10(base)).alias("base_score"), F.sum(times * F.log10("chance")).alias("score"),
     )
     copies = docs.groupBy(F.col("doc_id").alias("_id")).agg(F.count(F.lit(1)).alias("copies"))
     mean = lambda c: (F.col(c) / F.col("copies")).alias(c)
