@@ -95,7 +95,7 @@ def measure_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in slices(batches):
-            words = find_words(rows.column(2))
+            words = find_words(rows.column(2), cased=True)
             inside = np.zeros(len(words.data) + 1, dtype=np.int64)
             inside[words.start] += 1
             np.subtract.at(inside, words.end, 1)

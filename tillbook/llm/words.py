@@ -2,7 +2,7 @@
 
 A word is a maximal run of characters other than space, tab, line feed,
 vertical tab, form feed and carriage return.  Words are known by 64-bit keys
-of their bytes with A-Z in lower case.  Texts are handled in slices of a few
+of their bytes, with A-Z in lower case unless the case is to count.  Texts are handled in slices of a few
 megabytes, so memory doesn't follow the size of a batch; a longer text is a
 slice of its own.  A NULL text counts as empty.
 """
@@ -21,6 +21,7 @@ SLICE_BYTES = 2_000_000
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _LETTERS = np.random.default_rng(20_240_601).integers(1, 2**63, size=256, dtype=np.uint64) | np.uint64(1)
+_CASED = _LETTERS.copy()
 _LETTERS[65:91] = _LETTERS[97:123]
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
@@ -89,7 +90,7 @@ def power_tables(n: int) -> list[np.ndarray]:
     return _powers
 
 
-def find_words(column: pa.Array) -> Words:
+def find_words(column: pa.Array, cased: bool = False) -> Words:
     data, offsets = text_bytes(column)
     docs, n = len(offsets) - 1, len(data)
     if not n:
@@ -104,7 +105,7 @@ def find_words(column: pa.Array) -> Words:
     end = np.flatnonzero(here & (~inside[2:] | first[1:])) + 1
     up, down = power_tables(n)
     total = np.zeros(n + 1, dtype=np.uint64)
-    np.cumsum(_LETTERS[data] * up[:n], out=total[1:])
+    np.cumsum((_CASED if cased else _LETTERS)[data] * up[:n], out=total[1:])
     key = mix((total[end] - total[start]) * down[start])
     doc = np.searchsorted(offsets, start, side="right") - 1
     return Words(docs, data, offsets, doc, start, end, key)
