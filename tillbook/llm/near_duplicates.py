@@ -180,14 +180,14 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     named = sketches.where("doc_id is not null and n_shingles > 0")
     firsts = named.groupBy("n_shingles", "whole").agg(F.min("doc_id").alias("first"))
     copies = scratch.save(
-        named.select("doc_id", "n_shingles", "whole").join(firsts, ["n_shingles", "whole"]).where("doc_id != first").select("doc_id", "first"), "copies"
+        named.select("doc_id", "n_shingles", "whole").join(firsts, ["n_shingles", "whole"]).where("doc_id != first").select("doc_id", "first", "n_shingles", "whole"), "copies"
     )
-    single = named.join(copies.select("doc_id"), "doc_id", "left_anti")
+    single = named.join(copies, ["doc_id", "n_shingles", "whole"], "left_anti")
     banded = single.select("doc_id", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low != high").select("band")
     buckets = scratch.save(banded.join(shared, "band").distinct(), "buckets")
     signs = single.select("doc_id", "n_shingles", "sign")
-    links = copies.toDF("a", "b")
+    links = copies.select("doc_id", "first").toDF("a", "b")
     groups = None
     for k in range(HUB_ROUNDS + 1):
         members = buckets.withColumn("component", F.col("doc_id"))
