@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 from tillbook.llm.decontamination import find_leaks
 from tillbook.llm.fertility import judge_fertility
 from tillbook.llm.language_model import score_texts
+from tillbook.llm.main_text import main_text
 from tillbook.llm.mixing import mix_sources
 from tillbook.llm.near_duplicates import near_duplicate_groups
 from tillbook.llm.quality_grades import grade_documents, train_grades
 from tillbook.llm.repeated_lines import drop_repeated_lines
 from tillbook.llm.repeated_passages import drop_repeated_passages
 from tillbook.llm.secrets import KINDS, find_secrets, span_text
+from tillbook.llm.spelling import spelling_variants
+from tillbook.llm.token_alignment import align_tokens
 from tillbook.llm.web_archive import archive_and_index
 
 
@@ -88,3 +91,18 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How probable every text is under a model of four fifths of the documents."""
     number = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary"))
     return score_texts(table(spark, folder, "documents"), number % 5 == 1)
+
+
+def word_forms(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of all documents, and the more usual form that each is one letter away from."""
+    return spelling_variants(table(spark, folder, "documents"))
+
+
+def token_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two public tokenizers match in every document."""
+    return align_tokens(table(spark, folder, "documents"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    return main_text(table(spark, folder, "pages"))
