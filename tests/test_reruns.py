@@ -101,3 +101,41 @@ def test_late_rows_keep_their_values(spark):
     assert {r["seq"]: (r["order_id"], r["order_date"], r["late"]) for r in got.collect()} == {
         1: (big, far, False), 2: (None, None, True), 3: (big, far, False),
     }
+
+
+def test_overlapping_jobs_bill_no_order_twice(spark, store, monkeypatch):
+    """Another billing run is committed after a run has read its tables and before it commits."""
+    real, overtaken = TableStore.stage_extra, []
+
+    def stage_extra(self, name, rows, run_id):
+        real(self, name, rows, run_id)
+        if not overtaken:
+            overtaken.append(run_id)
+            run_nightly_billing(store, NOW, store.new_run_id("b"))
+
+    monkeypatch.setattr(TableStore, "stage_extra", stage_extra)
+    before = store.tables()
+    with pytest.raises(StaleRun):
+        run_nightly_billing(store, NOW, store.new_run_id("a"))
+    assert store.redo("a", lambda run_id: run_nightly_billing(store, NOW, run_id)).filter("outcome = 'billed'").count() == 0
+    old = before.bills.select("bill_id")
+    new = store.tables().bills.join(old, "bill_id", "left_anti")
+    assert new.count() == new.select("bill_id").distinct().count() == new.select("order_id").distinct().count() > 0
+
+
+def test_one_of_two_simultaneous_commits_wins(store):
+    assert store._mark(1, "a") and not store._mark(1, "b")
+    assert store.committed_runs() == ["a"]
+    read = store.tables()
+    store.commit("b")  # appends need no tables and follow any commit
+    with pytest.raises(StaleRun):
+        store.commit("c", read)
+    store.commit("b", read)
+
+
+def test_a_missing_table_is_an_error(spark, tmp_path):
+    nowhere = TableStore(spark, str(tmp_path / "state"), base_root=str(tmp_path / "typo"))
+    with pytest.raises(Exception, match="(?i)path|table"):
+        run_nightly_billing(nowhere, NOW, "1")
+    with pytest.raises(FileNotFoundError):
+        nowhere.read("bills")

@@ -16,6 +16,7 @@ ID = T.LongType()
 INT = T.IntegerType()
 TEXT = T.StringType()
 MONEY = T.DecimalType(12, 2)
+PRICE = T.DecimalType(12, 4)
 RATE = T.DecimalType(5, 4)
 AMOUNT = T.DecimalType(28, 6)
 TS = T.TimestampNTZType()
@@ -41,6 +42,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "time_sheet": _schema(("employee_id", ID), ("time_start", TS), ("time_finish", TS)),
     "menu_level1": _schema(("menu_l1_id", ID), ("menu_l1_name", TEXT)),
     "meals": _schema(("meal_id", ID), ("meal_name", TEXT), ("meal_cost", MONEY)),
+    # Price list entries: each holds from ``valid_from`` until the dish's next one.
+    "meal_prices": _schema(("price_id", ID), ("meal_id", ID), ("price", PRICE), ("valid_from", TS)),
     "menu_level2": _schema(
         ("menu_l2_id", ID), ("menu_l1", ID), ("meal", ID), ("menu_l2_name", TEXT)
     ),

@@ -272,7 +272,7 @@ def run_delete_orders(store, order_ids: DataFrame, run_id: str) -> DataFrame:
     store.stage_snapshot("pos_orders", orders, run_id)
     store.stage_snapshot("orders_details", lines, run_id)
     store.stage_extra("report", report, run_id)
-    store.commit(run_id)
+    store.commit(run_id, t)
     return report
 
 
@@ -288,7 +288,7 @@ def run_rekey_orders(store, id_map: DataFrame, run_id: str, actor: str | None =
     store.stage_snapshot("orders_details", lines, run_id)
     store.stage_append("frauds", blocked_audit_rows(t, blocked), run_id)
     store.stage_extra("report", report, run_id)
-    store.commit(run_id)
+    store.commit(run_id, t)
     return report
 
 
@@ -306,5 +306,5 @@ def run_update_where(store, condition: Column, assignments: Mapping[str, Column]
     store.stage_versions("pos_orders", changed, run_id)
     store.stage_append("frauds", blocked_audit_rows(t, blocked), run_id)
     store.stage_extra("report", report, run_id)
-    store.commit(run_id)
+    store.commit(run_id, t)
     return report

@@ -66,7 +66,7 @@ def intake_orders(t: Tables, batch: DataFrame, store: TableStore, run_id: str, s
     cols = t.pos_orders.columns
     store.stage_append("pos_orders", judged.filter(F.col("outcome") == "stored").select(*cols), run_id)
     store.stage_extra("pos_orders_quarantine", judged.filter(F.col("outcome") == "quarantined").select(*cols, "reason"), run_id)
-    store.commit(run_id)
+    store.commit(run_id, t)
     return judged
 
 
@@ -108,7 +108,7 @@ def load_lines(t: Tables, lines: DataFrame, store: TableStore, run_id: str, stri
     cols = t.orders_details.columns
     store.stage_append("orders_details", judged.filter("stored").select(*cols), run_id)
     store.stage_extra("orders_details_quarantine", judged.filter(~F.col("stored")).select(*cols, "reason"), run_id)
-    store.commit(run_id)
+    store.commit(run_id, t)
     return judged
 
 
@@ -209,5 +209,5 @@ def append_rows(
             F.lit(t.policy.billed_status).alias("p_status"),
         )
         store.stage_append("frauds", blocked_audit_rows(t, blocked), run_id)
-    store.commit(run_id)
+    store.commit(run_id, t)
     return good, bad

@@ -93,7 +93,7 @@ def run_nightly_billing(store: TableStore, now: dt.datetime | str, run_id: str)
     store.stage_append("bills", new_bills, run_id)
     store.stage_versions("pos_orders", closed, run_id)
     store.stage_extra("report", report, run_id)
-    store.commit(run_id)
+    store.commit(run_id, t)
     return report
 
 

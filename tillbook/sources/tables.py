@@ -79,8 +79,11 @@ class Tables:
         root: str | None = None,
         frames: Mapping[str, DataFrame] | None = None,
         policy: Policy = DEFAULT_POLICY,
+        commit: int | None = None,
     ):
         self.spark = spark
+        # Number of the last commit that the tables show, if they come from a table store.
+        self.commit = commit
         self.root = root
         self.policy = policy
         self._frames: dict[str, DataFrame] = dict(frames or {})
@@ -113,7 +116,7 @@ class Tables:
     def with_tables(self, **frames: DataFrame) -> "Tables":
         merged = dict(self._frames)
         merged.update(frames)
-        return Tables(self.spark, self.root, merged, self.policy)
+        return Tables(self.spark, self.root, merged, self.policy, self.commit)
 
 
 def load_tables(spark: SparkSession, root: str) -> DataFrame:
