@@ -18,6 +18,9 @@ from tillbook.llm.queries import ratings, table
 from tillbook.llm.repeated_lines import drop_repeated_lines
 from tillbook.llm.scratch import Scratch
 
+# A document that shares so much of its text, line by line, with one earlier document is its copy.
+COPIED_LINES = 0.7
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are probably neither toxic nor poor."""
@@ -28,15 +31,15 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def clean_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without lines that stand elsewhere already.
 
-    Copies go first, as whole documents: without the lines they share with the
-    original, they would leave scraps that no longer resemble it.
+    Copies stay whole for the next stage, which drops them: without the lines they share
+    with the original, they would leave scraps that no longer resemble it.
     """
-    cleaned = drop_repeated_lines(drop_near_duplicates(docs))
+    cleaned = drop_repeated_lines(docs, spare=COPIED_LINES)
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 
 def keep_first_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, which may have become alike only without their common lines."""
+    """One document of each group of near duplicates."""
     return drop_near_duplicates(docs)
 
 

@@ -76,7 +76,17 @@ def _near_lines(first: DataFrame, edits: int, scratch: Scratch) -> DataFrame:
     return placed.alias("x").join(placed.alias("y"), earlier & near, "left_semi").select("hash").distinct()
 
 
-def drop_repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
+def _copies(lines: DataFrame, repeated: DataFrame, share: float, scratch: Scratch) -> DataFrame:
+    """Rows whose common lines with one earlier row are at least ``share`` of the characters in the different lines of both."""
+    held = scratch.save(lines.select(F.col("at.row").alias("row"), "hash", F.length("line").cast("long").alias("chars")).distinct(), "held")
+    sizes = scratch.save(held.groupBy("row").agg(F.sum("chars").alias("size")), "sizes")
+    together = held.join(small_side(repeated), "hash").groupBy("row", F.col("first.row").alias("other")).agg(F.sum("chars").alias("common"))
+    together = together.where("row != other").join(sizes, "row").where(F.col("common") >= share * F.col("size")).drop("size")
+    other = sizes.withColumnRenamed("row", "other")
+    return together.join(other, "other").where(F.col("common") >= share * F.col("size")).select("row").distinct()
+
+
+def drop_repeated_lines(docs: DataFrame, edits: int = EDITS, spare: float | None = None) -> DataFrame:
     """Take out each line that equals an earlier line, or lies within ``edits`` edits of one.
 
     Lines are the parts of ``text`` between line feeds; earlier means a smaller
@@ -85,6 +95,9 @@ def drop_repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
     Lines without a word stay.  All columns and rows stay; ``n_lines`` (lines with a
     word) and ``n_removed`` are added.  A NULL text stays NULL and has no lines.
     Exact copies of a row, id included, are treated alike.
+
+    ``spare`` leaves copies whole, for a later step that drops documents: texts that have
+    this share of their characters in lines that one earlier text has too, measured by either text.
     """
     scratch = Scratch(docs.sparkSession, "repeated-lines")
     lines = _lines(docs)
@@ -95,6 +108,9 @@ def drop_repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
     marked = scratch.save(repeated.join(near, "hash", "full").select("hash", "first", F.coalesce("near", F.lit(False)).alias("near")), "marked")
     gone = lines.join(small_side(marked), "hash").where("near or at != first")
     gone = gone.groupBy(F.col("at.row").alias("_row")).agg(F.collect_set("at.place").alias("_gone"))
+    if spare is not None:
+        copies = scratch.save(_copies(lines, repeated, spare, scratch), "copies")
+        gone = gone.join(small_side(copies), F.col("_row") == F.col("row"), "left_anti")
     gone = scratch.save(gone, "removed")
     pieces = F.split("text", "\n")
     kept = F.array_join(F.filter(pieces, lambda _, i: ~F.array_contains("_gone", i)), "\n")
