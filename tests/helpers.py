@@ -10,7 +10,7 @@ import pytest
 
 TABLES = [
     "positions", "employees", "time_sheet", "menu_level1", "meals", "menu_level2", "discounts",
-    "pos_orders", "orders_details", "bills", "frauds", "order_commands",
+    "pos_orders", "orders_details", "bills", "frauds", "order_commands", "meal_prices",
 ]
 
 

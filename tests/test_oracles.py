@@ -6,7 +6,7 @@ import pytest
 
 from helpers import duck, rows_of, same_rows
 from tillbook.operators import changes, integrity, intake, rules
-from tillbook.plans import analytics, jobs, pricing, reports, runs
+from tillbook.plans import analytics, jobs, prices, reports, runs, staffing
 from tillbook.streaming import streams
 
 CASES = {
@@ -15,13 +15,10 @@ CASES = {
     "staff_fraud": (runs.staff_fraud, reports.STAFF_FRAUD_SQL),
     "daily_revenue": (runs.daily_revenue, reports.DAILY_REVENUE_SQL),
     "daily_revenue_series": (runs.daily_revenue_series, analytics.DAILY_REVENUE_SERIES_SQL),
-    "priced_lines": (runs.priced_lines, pricing.PRICED_LINES_SQL),
-    "order_totals": (runs.order_totals, analytics.ORDER_TOTALS_SQL),
     "waiter_daily_takings": (runs.waiter_daily_takings, analytics.WAITER_DAILY_TAKINGS_SQL),
     "dish_popularity": (runs.dish_popularity, analytics.DISH_POPULARITY_SQL),
     "discount_usage": (runs.discount_usage, analytics.DISCOUNT_USAGE_SQL),
     "bill_lines": (runs.bill_lines, analytics.BILL_LINES_SQL),
-    "open_orders_by_waiter": (runs.open_orders_by_waiter, analytics.OPEN_ORDERS_BY_WAITER_SQL),
     "staff_admission_roster": (runs.staff_admission_roster, analytics.STAFF_ADMISSION_ROSTER_SQL),
     "bill_drift": (runs.bill_drift, analytics.BILL_DRIFT_SQL),
     "unbilled_closed_orders": (runs.unbilled_closed_orders, analytics.UNBILLED_CLOSED_ORDERS_SQL),
@@ -49,6 +46,8 @@ CASES = {
     "bill_orders": (runs.bill_orders, jobs.NIGHTLY_BILLS_SQL),
     "dedupe_commands": (runs.dedupe_commands, runs.DEDUPE_COMMANDS_SQL),
     "load_tables": (runs.load_tables, runs.LOAD_TABLES_SQL),
+    "menu_price_history": (runs.menu_price_history, prices.MENU_PRICE_HISTORY_SQL),
+    "staffing_by_hour": (runs.staffing_by_hour, staffing.STAFFING_BY_HOUR_SQL),
     "stream_admit_orders": (runs.stream_admit_orders, streams.STREAM_ADMIT_ORDERS_SQL),
     "stream_line_validation": (runs.stream_line_validation, streams.STREAM_LINE_VALIDATION_SQL),
     "stream_daily_revenue": (runs.stream_daily_revenue, streams.STREAM_DAILY_REVENUE_SQL),

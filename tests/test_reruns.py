@@ -61,11 +61,11 @@ def test_the_command_stream_survives_the_commit_of_another_job(spark, store, tmp
     store.tables().order_commands.limit(60).coalesce(1).write.parquet(feed)
     real, overtaken = streams.commit_replay, []
 
-    def commit(store, batch, run_id):
+    def commit(store, batch, run_id, **options):
         if not overtaken:  # another job commits after this batch has chosen its id
             overtaken.append(run_id)
             store.commit(store.new_run_id("other"))
-        return real(store, batch, run_id)
+        return real(store, batch, run_id, **options)
 
     monkeypatch.setattr(streams, "commit_replay", commit)
     streams.command_stream(store, streams.table_stream(spark, feed, "order_commands"), str(tmp_path / "checkpoint"))

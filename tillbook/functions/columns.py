@@ -6,6 +6,7 @@ All are built-in Spark expressions, so they run inside whole-stage codegen.
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -86,6 +87,26 @@ def order_row_text(order_id: Column, waiter: Column, order_date: Column, discoun
     return F.concat(*parts)
 
 
+# An orders row as ``order_row_text`` writes it: numbers, a quoted time, and a status that is quoted if it has to be.
+ORDER_ROW = r'\((-?\d+)?,(-?\d+)?,(?:"([^"]+)")?,(-?\d+)?,("(?:[^"\\]++|""|\\\\)*+"|[^\s,()"\\]++)?\)'
+
+
+def parse_order_row(text: Column, prefix: str) -> Column:
+    """The orders row in ``prefix`` + ``order_row_text(...)`` + nothing or a blank and more text.
+
+    A struct of the five columns, or NULL for any other text.  What was read is written
+    again and compared, so only texts that some orders row has are accepted.
+    """
+    record = F.regexp_extract(text, f"(?s)^{re.escape(prefix)}({ORDER_ROW})(?: .*)?\\z", 1)
+    field = [F.nullif(F.regexp_extract(record, ORDER_ROW, i), F.lit("")) for i in range(1, 6)]
+    inner = F.regexp_replace(F.substring(field[4], F.lit(2), F.length(field[4]) - 2), r'(["\\])\1', "$1")
+    values = {
+        "order_id": field[0].try_cast("bigint"), "waiter": field[1].try_cast("bigint"), "order_date": field[2].try_cast("timestamp_ntz"),
+        "discount": field[3].try_cast("bigint"), "status": F.when(field[4].startswith('"'), inner).otherwise(field[4]),
+    }
+    return F.when(order_row_text(*values.values()) == record, F.struct(*[v.alias(c) for c, v in values.items()]))
+
+
 def on_day(ts: Column, day: dt.date | str) -> Column:
     """``ts`` falls on ``day`` (any time of day).
 

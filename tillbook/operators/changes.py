@@ -13,7 +13,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.columns import ntz
+from tillbook.functions.columns import session_context
 from tillbook.model import ORDER_VALUE_COLUMNS, SCHEMAS, Policy
 from tillbook.operators.ordered import number_rows
 from tillbook.operators.rules import audit_rows, max_key
@@ -23,7 +23,7 @@ from tillbook.sources.tables import Tables
 def order_defaults(policy: Policy, now: dt.datetime | str | None) -> dict[str, Column]:
     """The declared defaults of the orders table; ``waiter`` has none."""
     return {
-        "order_date": ntz(now) if now is not None else F.localtimestamp(),
+        "order_date": session_context(now)["now"],
         "discount": F.lit(policy.default_discount).cast("bigint"),
         "status": F.lit(policy.open_status),
     }
@@ -106,8 +106,8 @@ def update_where(
     proposed = {c: F.col(f"_new_{c}") if c in assignments else F.col(c) for c in ORDER_VALUE_COLUMNS}
     blocked = updated.filter("_blocked").select(
         F.col("order_id").alias("seq"),
-        F.lit(actor).cast("string").alias("actor") if actor is not None else F.current_user().alias("actor"),
-        (ntz(now) if now is not None else F.localtimestamp()).alias("ts"),
+        session_context(actor=actor)["actor"].alias("actor"),
+        session_context(now)["now"].alias("ts"),
         "order_id",
         *[proposed[c].alias(f"p_{c}") for c in ORDER_VALUE_COLUMNS],
     )
@@ -253,8 +253,8 @@ def rekey_orders(
     )
     blocked = judged.filter(F.col("outcome") == "blocked").select(
         F.col("order_id").alias("seq"),
-        (F.lit(actor) if actor is not None else F.current_user()).alias("actor"),
-        (ntz(now) if now is not None else F.localtimestamp()).alias("ts"),
+        session_context(actor=actor)["actor"].alias("actor"),
+        session_context(now)["now"].alias("ts"),
         F.col("new_id").alias("order_id"),
         *[F.col(c).alias(f"p_{c}") for c in ORDER_VALUE_COLUMNS],
     )

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.columns import ntz
+from tillbook.functions.columns import session_context
 from tillbook.model import FOREIGN_KEYS, NOT_NULL_COLUMNS, PRIMARY_KEYS, UNIQUE_COLUMNS
 from tillbook.operators.changes import apply_defaults, blocked_audit_rows, order_defaults
 from tillbook.operators.ordered import number_rows
@@ -114,7 +114,7 @@ def load_lines(t: Tables, lines: DataFrame, store: TableStore, run_id: str, stri
 
 def table_defaults(name: str, policy, now) -> dict:
     """Declared column defaults per table (used for omitted columns)."""
-    stamp = ntz(now) if now is not None else F.localtimestamp()
+    stamp = session_context(now)["now"]
     return {
         "pos_orders": order_defaults(policy, now),
         "orders_details": {"qty": F.lit(1)},
@@ -202,8 +202,8 @@ def append_rows(
         audited = closing.filter("audited").select("order_id").join(t.pos_orders, "order_id")
         blocked = audited.select(
             F.col("order_id").alias("seq"),
-            (F.lit(actor) if actor is not None else F.current_user()).alias("actor"),
-            (ntz(now) if now is not None else F.localtimestamp()).alias("ts"),
+            session_context(actor=actor)["actor"].alias("actor"),
+            session_context(now)["now"].alias("ts"),
             "order_id",
             *[F.col(c).alias(f"p_{c}") for c in ("waiter", "order_date", "discount")],
             F.lit(t.policy.billed_status).alias("p_status"),
@@ -211,3 +211,55 @@ def append_rows(
         store.stage_append("frauds", blocked_audit_rows(t, blocked), run_id)
     store.commit(run_id, t)
     return good, bad
+
+
+def append_orders(
+    store: TableStore, orders: DataFrame, lines: DataFrame, run_id: str, key: str = "source_id", now=None, strict: bool = False
+) -> DataFrame:
+    """Append a batch of new orders with their lines as one committed run.
+
+    ``key`` numbers the orders within the batch and tells which order each line belongs to.
+    Every order gets the next order id in ``key`` order, stored or not, and omitted columns take
+    their defaults.  Orders are judged as by ``judge_orders``; a line is stored if its order is and its dish
+    exists.  Quarantined orders and all lines set aside are written with their reason.  ``strict``
+    stores nothing and fails if there would be any.
+
+    Returns one row per order: ``key``, ``order_id``, ``outcome``, the stored ``order_date``, ``discount`` and
+    ``status`` (NULL if the order isn't stored), ``lines_stored`` and ``lines_set_aside``.  Repeating a
+    committed run returns its report.
+    """
+    done = store.report(run_id, "appended_orders")
+    if done is not None:
+        return done
+    t = store.tables()
+    filled = apply_defaults(orders, order_defaults(t.policy, now), "pos_orders").drop("order_id")
+    numbered = number_rows(filled, [key], "order_id", start=max_key(t.pos_orders, "order_id"), unique=True)
+    judged = judge_orders(t, numbered).checkpoint(eager=True)
+
+    dishes = t.meals.select("meal_id", F.lit(True).alias("_dish")).distinct()
+    given = apply_defaults(lines, table_defaults("orders_details", t.policy, now), "orders_details").drop("order_id")
+    reason = (
+        F.when(F.col("outcome").isNull(), "unknown_order")
+        .when(F.col("outcome") != "stored", F.concat(F.lit("order_"), F.col("outcome")))
+        .when(F.col("meal_id").isNull(), "no_meal")
+        .when(F.col("_dish").isNull(), "unknown_meal")
+    )
+    placed = given.join(judged.select(key, "order_id", "outcome"), key, "left").join(dishes, "meal_id", "left")
+    placed = placed.select(key, *t.orders_details.columns, reason.alias("reason")).checkpoint(eager=True)
+
+    held, aside = judged.filter(F.col("outcome") == "quarantined"), placed.filter(F.col("reason").isNotNull())
+    if strict and not (held.isEmpty() and aside.isEmpty()):
+        raise BatchRejected("the batch holds orders or lines that break a constraint")
+    counts = placed.groupBy(key).agg(F.count_if(F.col("reason").isNull()).alias("_stored"), F.count("reason").alias("_aside"))
+    stored = F.col("outcome") == "stored"
+    report = judged.join(counts, key, "left").select(
+        key, "order_id", "outcome", *[F.when(stored, F.col(c)).alias(c) for c in ("order_date", "discount", "status")],
+        F.coalesce("_stored", F.lit(0)).alias("lines_stored"), F.coalesce("_aside", F.lit(0)).alias("lines_set_aside"),
+    )
+    store.stage_append("pos_orders", judged.filter(stored), run_id)
+    store.stage_append("orders_details", placed.filter(F.col("reason").isNull()), run_id)
+    store.stage_extra("pos_orders_quarantine", held.select(key, *t.pos_orders.columns, "reason"), run_id)
+    store.stage_extra("orders_details_quarantine", aside, run_id)
+    store.stage_extra("appended_orders", report, run_id)
+    store.commit(run_id, t)
+    return store.report(run_id, "appended_orders")

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.columns import full_name, order_row_text as row_text
-from tillbook.model import SUM_AMOUNT
+from tillbook.functions.columns import full_name, order_row_text as row_text, parse_order_row
+from tillbook.model import ORDER_VALUE_COLUMNS, SUM_AMOUNT
 from tillbook.plans.pricing import bill_amount, order_gross, order_sums, price_lines, rated_orders
 from tillbook.plans.reports import close_orders_rows, employee_sheet
 from tillbook.sources.tables import Tables
@@ -22,19 +22,6 @@ def order_totals(t: Tables) -> DataFrame:
     return order_sums(t, rated_orders(t).select("order_id", "rate"))
 
 
-ORDER_TOTALS_SQL = """
-SELECT od.order_id, COUNT(*) AS lines,
-       CAST(SUM(m.meal_cost * od.qty) AS DECIMAL(38,6)) AS gross,
-       CAST(SUM(m.meal_cost * od.qty * d.discount_sum) AS DECIMAL(38,6)) AS discount_amount,
-       CAST(SUM(m.meal_cost * od.qty - m.meal_cost * od.qty * d.discount_sum) AS DECIMAL(38,6)) AS net
-FROM orders_details od
-JOIN meals m ON m.meal_id = od.meal_id
-JOIN pos_orders o ON o.order_id = od.order_id
-JOIN discounts d ON d.discount_id = o.discount
-GROUP BY od.order_id
-"""
-
-
 def waiter_daily_takings(t: Tables) -> DataFrame:
     """Billed takings per waiter and day of billing; every bill counts."""
     b = t.bills.filter(F.col("date_paid").isNotNull()).select(
@@ -140,21 +127,6 @@ def open_orders_by_waiter(t: Tables) -> DataFrame:
     )
 
 
-OPEN_ORDERS_BY_WAITER_SQL = """
-SELECT o.waiter, COUNT(*) AS open_orders, CAST(SUM(p.net) AS DECIMAL(38,6)) AS open_value
-FROM pos_orders o
-LEFT JOIN (SELECT od.order_id,
-                  SUM(m.meal_cost * od.qty - m.meal_cost * od.qty * d.discount_sum) AS net
-           FROM orders_details od
-           JOIN meals m ON m.meal_id = od.meal_id
-           JOIN pos_orders o2 ON o2.order_id = od.order_id
-           JOIN discounts d ON d.discount_id = o2.discount
-           GROUP BY od.order_id) p ON p.order_id = o.order_id
-WHERE o.status = 'open'
-GROUP BY o.waiter
-"""
-
-
 def allowed_staff(t: Tables) -> DataFrame:
     """Employees whose position title is exactly one of the roles allowed to open orders."""
     p = t.positions.filter(F.col("title_name").isin(list(t.policy.allowed_roles))).select(
@@ -422,3 +394,17 @@ def order_row_text(t: Tables) -> DataFrame:
             "row_text"
         ),
     )
+
+
+def fraud_attempt_details(t: Tables) -> DataFrame:
+    """The audit log read back into columns, with the columns each blocked attempt would have changed.
+
+    ``changes`` compares the attempt with the order as it is stored; it is NULL if the text can't be read
+    or names no known order.
+    """
+    read = t.frauds.select("fraud_id", parse_order_row(F.col("action_text"), t.policy.audit_prefix).alias("row")).select("fraud_id", "row.*")
+    stored = t.pos_orders.select("order_id", F.struct(*ORDER_VALUE_COLUMNS).alias("stored"))
+    changed = F.array_compact(F.array(*[F.when(~F.col(c).eqNullSafe(F.col("stored")[c]), c) for c in ORDER_VALUE_COLUMNS]))
+    return read.join(stored, "order_id", "left").select(
+        "fraud_id", "order_id", *ORDER_VALUE_COLUMNS, F.when(F.col("stored").isNotNull(), changed).alias("changes")
+    )

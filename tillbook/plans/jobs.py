@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from tillbook.functions.columns import ntz
 from tillbook.model import APP_TABLES, SCHEMAS, SUM_AMOUNT
 from tillbook.operators.ordered import number_rows
+from tillbook.operators.replay import replay_commands
 from tillbook.operators.rules import close_billed_orders, max_key
 from tillbook.plans.analytics import current_bill_amounts, daily_revenue_series
 from tillbook.plans.reports import close_orders_rows
-from tillbook.sources.store import TableStore
+from tillbook.sources.store import TableStore, partitions
 from tillbook.sources.tables import Tables
 
 
@@ -97,46 +98,56 @@ def run_nightly_billing(store: TableStore, now: dt.datetime | str, run_id: str)
     return report
 
 
-def end_of_day_summary(t: Tables) -> DataFrame:
-    """Per bill day: rows of the closed-orders report and the day's takings."""
-    per_day = close_orders_rows(t, None).groupBy("bill_day").agg(F.count(F.lit(1)).alias("orders"))
-    return (
-        daily_revenue_series(t)
-        .join(per_day, "bill_day", "left")
-        .select("bill_day", F.coalesce(F.col("orders"), F.lit(0)).cast("bigint").alias("orders"), "day_revenue")
-    )
+def run_night(store: TableStore, feed: DataFrame, now: dt.datetime | str, run_id: str) -> DataFrame:
+    """Apply the day's change feed, then bill every order that is still open, as one committed run.
+
+    The second step works on the orders as the first leaves them.  Returns one row per bill issued:
+    ``source`` is 'command' for bills that the feed asked for and 'night' for the others, whose
+    ids follow.  An order that had a bill before gets no other and stays open.  Repeating a committed
+    night returns its report; a night that was stopped leaves nothing visible.
+    """
+    done = store.report(run_id)
+    if done is not None:
+        return done
+    t = store.tables()
+    replay = replay_commands(t, feed)
+    after = t.with_tables(pos_orders=replay.final_orders.checkpoint(eager=True), bills=t.bills.unionByName(replay.new_bills))
+    columns = ["bill_id", "order_id", "paid_amount", "date_paid"]
+    billed = nightly_bills(after, now).filter(F.col("outcome") == "billed").select(*columns)
+    source = lambda bills, name: bills.select("bill_id", "order_id", F.lit(name).alias("source"), "paid_amount", "date_paid")
+    report = source(replay.new_bills, "command").unionByName(source(billed, "night")).checkpoint(eager=True)
+    night = report.filter(F.col("source") == "night")
+    changed = replay.final_touched.select("order_id").unionByName(night.select("order_id")).distinct()
+    orders = after.pos_orders.join(changed, "order_id", "left_semi")
+    store.stage_versions("pos_orders", close_billed_orders(orders, night, t.policy.billed_status), run_id)
+    store.stage_append("bills", report.select(*columns), run_id)
+    store.stage_append("frauds", replay.audit_log.drop("seq"), run_id)
+    store.stage_extra("command_outcomes", replay.outcomes, run_id)
+    store.stage_extra("report", report, run_id)
+    store.commit(run_id, t)
+    return report
 
 
 def end_of_day_close(t: Tables, out_path: str, days: list[str] | None = None) -> DataFrame:
     """Write each day's closed-order report to ``out_path``, one folder per bill day.
 
-    Only the days written are replaced (dynamic partition overwrite), so a
-    rerun for one day leaves every other day as it was; a rerun day whose
-    report is now empty is replaced by an empty folder.  Returns the summary
-    of the days written.
+    A run for some ``days`` replaces just their folders; a run without replaces every day.
+    A day whose report has become empty gets an empty folder.  Rows are dealt by day and order, so
+    a busy day is written by several tasks and quiet days share one.
+    Returns one row per day: the rows of its report and its takings.
     """
-    rows = close_orders_rows(t, None)
-    summary = end_of_day_summary(t)
-    if days is not None:
-        wanted = [dt.date.fromisoformat(d) for d in days]
-        rows = rows.filter(F.col("bill_day").isin(wanted))
-        summary = summary.filter(F.col("bill_day").isin(wanted))
-    rows = rows.persist()
-    (
-        rows.repartition("bill_day")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bill_day")
-        .parquet(out_path)
-    )
+    rows, revenue = close_orders_rows(t, None), daily_revenue_series(t)
     if days is not None:
-        # A rerun day with no rows left is replaced by an empty folder.
-        present = {str(r[0]) for r in rows.select("bill_day").distinct().collect()}
-        empty = rows.limit(0).drop("bill_day")
-        for d in sorted(set(days) - present):
-            empty.write.mode("overwrite").parquet(os.path.join(out_path, f"bill_day={d}"))
-    rows.unpersist()
-    return summary
+        wanted = F.col("bill_day").isin([dt.date.fromisoformat(d) for d in days])
+        rows, revenue = rows.filter(wanted), revenue.filter(wanted)
+    rows = rows.checkpoint(eager=True)  # priced once, read for the report and the summary
+    before = partitions(t.spark, out_path, "bill_day") if days is None else days
+    rows.repartitionByRange("bill_day", "order_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bill_day").parquet(out_path)
+    per_day = rows.groupBy("bill_day").agg(F.count(F.lit(1)).alias("orders"))
+    present = {str(r["bill_day"]) for r in per_day.select("bill_day").collect()}
+    for day in sorted(set(before) - present):
+        rows.limit(0).drop("bill_day").write.mode("overwrite").parquet(os.path.join(out_path, f"bill_day={day}"))
+    return revenue.join(per_day, "bill_day", "left").select("bill_day", F.coalesce("orders", F.lit(0)).cast("bigint").alias("orders"), "day_revenue")
 
 
 def create_tables_if_absent(spark: SparkSession, namespace: str, location: str, source: Tables | None = None) -> DataFrame:

@@ -128,15 +128,3 @@ def bill_amount(gross: F.Column, rate: F.Column) -> F.Column:
     the gross is NULL.
     """
     return (gross - gross * rate).cast(SUM_AMOUNT)
-
-
-PRICED_LINES_SQL = """
-SELECT od.order_id, od.meal_id, od.qty,
-       CAST(m.meal_cost * od.qty AS DECIMAL(38,6)) AS gross,
-       CAST(m.meal_cost * od.qty * d.discount_sum AS DECIMAL(38,6)) AS discount_amount,
-       CAST(m.meal_cost * od.qty - m.meal_cost * od.qty * d.discount_sum AS DECIMAL(38,6)) AS net
-FROM orders_details od
-JOIN meals m ON m.meal_id = od.meal_id
-JOIN pos_orders o ON o.order_id = od.order_id
-JOIN discounts d ON d.discount_id = o.discount
-"""

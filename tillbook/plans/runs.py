@@ -14,9 +14,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.operators import changes, integrity, intake, replay, rules
+from tillbook.operators import changes, cleaning, integrity, intake, replay, rules
 from tillbook.operators.ordered import flag_out_of_order
-from tillbook.plans import analytics, jobs, pricing, reports
+from tillbook.plans import analytics, baskets, jobs, prices, pricing, reports, staffing
 from tillbook.session import work_dir
 from tillbook.sources.store import TableStore
 from tillbook.sources.tables import Tables, load_tables as count_tables, table_path
@@ -24,6 +24,7 @@ from tillbook.streaming import streams
 
 REPORT_DAY = "2024-12-20"
 BILLING_NIGHT = "2025-01-01 00:00:00"
+NIGHT_AFTER_FEED = "2025-01-15 00:00:00"
 FEED_CUT = "2025-01-08 00:00:00"
 
 
@@ -153,11 +154,40 @@ def order_row_text(spark, root):
     return analytics.order_row_text(_t(spark, root))
 
 
+def fraud_attempt_details(spark, root):
+    return analytics.fraud_attempt_details(_t(spark, root))
+
+
+def menu_price_history(spark, root):
+    return prices.menu_price_history(_t(spark, root))
+
+
+def explain_bill_drift(spark, root):
+    return prices.explain_bill_drift(_t(spark, root))
+
+
+def waiter_shift_hours(spark, root):
+    return staffing.waiter_shift_hours(_t(spark, root))
+
+
+def staffing_by_hour(spark, root):
+    return staffing.staffing_by_hour(_t(spark, root))
+
+
+def dishes_ordered_together(spark, root):
+    return baskets.dishes_ordered_together(_t(spark, root))
+
+
 # ---- loading, checks and changes ---------------------------------------------------------
 def load_tables(spark, root):
     return count_tables(spark, root)
 
 
+def load_clean_tables(spark, root):
+    """The stored tables taken as a dirty export and moved into a new, clean store."""
+    return cleaning.load_clean_tables(_t(spark, root), TableStore(spark, work_dir(spark, "clean_tables")), "1")
+
+
 def create_tables_if_absent(spark, root):
     location = work_dir(spark, "namespace")
     namespace = f"tillbook_{uuid.uuid4().hex[:8]}"
@@ -247,6 +277,11 @@ def bill_orders(spark, root, now: str = BILLING_NIGHT):
     return jobs.run_nightly_billing(_state(spark, root, "bill_orders"), now, "1")
 
 
+def nightly_run(spark, root, now: str = NIGHT_AFTER_FEED):
+    """The change feed and the night's billing, as one committed run."""
+    return jobs.run_night(_state(spark, root, "nightly_run"), _t(spark, root).order_commands, now, "1")
+
+
 def end_of_day_close(spark, root):
     out = work_dir(spark, "end_of_day")
     return jobs.end_of_day_close(_t(spark, root), out)
@@ -361,6 +396,14 @@ def stream_commands(spark, root):
     return streams.command_outcomes(store)
 
 
+def stream_order_versions(spark, root):
+    base = work_dir(spark, "version_stream")
+    store = TableStore(spark, os.path.join(base, "state"), base_root=root)
+    feed = streams.table_stream(spark, _landing(root, "order_commands"), "order_commands")
+    streams.command_stream(store, feed, os.path.join(base, "checkpoint"), versions=True)
+    return streams.order_state(store)
+
+
 DEDUPE_COMMANDS_SQL = """
 WITH g AS (
   SELECT seq, ANY_VALUE(ts) AS ts, ANY_VALUE(actor) AS actor, ANY_VALUE(kind) AS kind,
