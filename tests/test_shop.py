@@ -16,7 +16,9 @@ from tillbook.operators.intake import BatchRejected, append_orders
 from tillbook.operators.replay import order_versions, replay_commands
 from tillbook.plans import analytics, jobs, pricing
 from tillbook.plans.baskets import dishes_ordered_together
+from tillbook.plans.discount_checks import discounts_raised_before_bill
 from tillbook.plans.prices import explain_bill_drift, menu_price_history
+from tillbook.plans.sales import forecast_dish_demand, sales_by_menu
 from tillbook.plans.staffing import staffing_by_hour, waiter_shift_hours
 from tillbook.sources.store import StaleRun, TableStore
 from tillbook.sources.tables import Tables
@@ -216,3 +218,60 @@ def test_a_full_day_close_empties_days_without_bills(spark, t, tmp_path):
     assert spark.read.parquet(out).count() == 3
     jobs.end_of_day_close(t.with_tables(bills=t.bills.filter("bill_id != 11")), out)
     assert rows(spark.read.parquet(out).select("order_id")) == [(2,), (7,)]
+
+
+def test_sales_add_up_by_menu(t):
+    sums = (3, 4, D("79.95"))
+    assert {tuple(r)[:4]: tuple(r)[4:] for r in sales_by_menu(t).collect()} == {
+        ("dish", 1, None, 2): sums, ("category", 1, None, None): sums, ("menu", 1, None, None): sums, ("all", None, None, None): sums,
+    }
+    again = [(3, 1, 1, "x"), (4, 1, 1, "x"), (5, 1, 1, "y")]  # soup, placed twice in one category and once in another
+    more = t.with_tables(menu_level2=t.spark.createDataFrame([*ROWS["menu_level2"], *again], SCHEMAS["menu_level2"]))
+    lines = {tuple(r)[:4]: r["lines"] for r in sales_by_menu(more).collect()}
+    assert lines[("category", 1, "x", None)] == lines[("category", 1, "y", None)] == lines[("dish", 1, "x", 1)] == 7
+    assert lines[("menu", 1, None, None)] == lines[("all", None, None, None)] == 10
+
+
+def test_the_forecast_looks_at_the_past_alone(spark, t):
+    start = dt.datetime(2024, 3, 25)
+    orders = [(i, 1, start + dt.timedelta(days=i - 84, hours=9), 1, "open") for i in range(98)]
+    steady = t.with_tables(
+        pos_orders=spark.createDataFrame(orders, SCHEMAS["pos_orders"]),
+        orders_details=spark.createDataFrame([(i, 1, 2 if i < 84 else 50) for i in range(98)] + [(3, 2, -9), (3, 4, None)], SCHEMAS["orders_details"]),
+    )
+    got = forecast_dish_demand(steady, start).collect()
+    assert len(got) == 3 * 14 and {r["day"] for r in got} == {start.date() + dt.timedelta(days=i) for i in range(14)}
+    assert {(r["meal_id"], round(r["quantity"], 9)) for r in got} == {(1, 2.0), (2, 0.0), (4, 0.0)}
+
+
+def test_a_raised_discount_names_who_raised_it(spark, t):
+    feed = spark.createDataFrame(
+        [command(1, "update", 1, discount=2), command(2, "bill", 1), command(3, "update", 1, discount=1), command(4, "update", 3, discount=1), command(5, "bill", 3)],
+        SCHEMAS["order_commands"],
+    )
+    assert rows(discounts_raised_before_bill(t, feed)) == [(13, 1, D(0), D("0.1"), "till", dt.datetime(2025, 1, 1, 8, 1), D("24.1"))]
+
+
+def test_settled_orders_move_to_the_archive(store):
+    want = [(dt.date(2022, 1, 1), 1, 1, 1, D(1)), (dt.date(2024, 1, 2), 1, 1, 1, D(162))]
+    for _ in range(2):
+        assert rows(jobs.archive_orders(store, at(3, 0), "1")) == want
+        after = store.tables()
+        assert [after[n].count() for n in ("pos_orders", "orders_details", "bills")] == [5, 10, 1]
+    day = store.read_extra("archived_lines").filter("archive_day = '2024-01-02'")
+    assert rows(day.select("order_id", "meal_id", "qty")) == [(2, 1, 2)]
+
+
+def test_a_bill_dated_in_time_withdraws_its_alert(spark, shop, tmp_path):
+    new = str(tmp_path / "bills")
+    spark.createDataFrame(ROWS["bills"], SCHEMAS["bills"]).coalesce(1).write.parquet(new)
+
+    def alerts() -> dict:
+        orders, bills = streams.table_stream(spark, f"{shop}/pos_orders.parquet", "pos_orders"), streams.table_stream(spark, new, "bills")
+        streams.unpaid_order_stream(orders, bills, str(tmp_path / "sink"), str(tmp_path / "checkpoint"))
+        return {r["order_id"]: r["billed_late"] for r in streams.unpaid_orders(spark, str(tmp_path / "sink")).collect()}
+
+    assert alerts() == {1: False, 3: False, 4: False, 5: False}
+    late = [(20, 1, None, at(5, 0)), (21, 3, None, at(2, 12)), (22, 4, D(1), None), (23, None, D(1), at(2, 12))]
+    spark.createDataFrame(late, SCHEMAS["bills"]).coalesce(1).write.mode("append").parquet(new)
+    assert alerts() == {1: True, 4: False, 5: False}

@@ -150,6 +150,38 @@ def end_of_day_close(t: Tables, out_path: str, days: list[str] | None = None) ->
     return revenue.join(per_day, "bill_day", "left").select("bill_day", F.coalesce("orders", F.lit(0)).cast("bigint").alias("orders"), "day_revenue")
 
 
+def archive_orders(store: TableStore, cutoff: dt.datetime | str, run_id: str) -> DataFrame:
+    """Move orders that are billed and were paid before ``cutoff`` into an archive, with their lines and bills.
+
+    The archive is the side tables ``archived_orders``, ``archived_lines`` and ``archived_bills``, with a
+    folder for each day of (last) payment.  Archive and working tables change in one commit.  An order stays if any
+    of its bills is dated later or not at all.  Returns, per day, how much was moved; repeating a
+    committed run returns its report.
+    """
+    done = store.report(run_id)
+    if done is not None:
+        return done
+    t = store.tables()
+    dated = t.bills.filter(F.col("order_id").isNotNull()).groupBy("order_id").agg(
+        F.max("date_paid").alias("last"), F.count_if(F.col("date_paid").isNull()).alias("undated")
+    )
+    settled = dated.filter((F.col("undated") == 0) & (F.col("last") < ntz(cutoff))).select("order_id", F.to_date("last").alias("archive_day"))
+    moved = settled.join(t.pos_orders.filter(F.col("status") == t.policy.billed_status), "order_id", "left_semi").checkpoint(eager=True)
+    report = None
+    for name, table in (("orders", "pos_orders"), ("lines", "orders_details"), ("bills", "bills")):
+        archived = t[table].join(moved, "order_id")
+        spread = archived.repartitionByRange("archive_day", "order_id")  # a busy day is written by several tasks
+        store.stage_extra(f"archived_{name}", spread, run_id, by="archive_day")
+        store.stage_snapshot(table, t[table].join(moved, "order_id", "left_anti"), run_id)
+        figures = [F.count(F.lit(1)).alias(name), *([F.sum("paid_amount").cast(SUM_AMOUNT).alias("paid")] if table == "bills" else [])]
+        counts = archived.groupBy("archive_day").agg(*figures)
+        report = counts if report is None else report.join(counts, "archive_day", "left")
+    report = report.select("archive_day", "orders", F.coalesce("lines", F.lit(0)).alias("lines"), "bills", "paid").checkpoint(eager=True)
+    store.stage_extra("report", report, run_id)
+    store.commit(run_id, t)
+    return report
+
+
 def create_tables_if_absent(spark: SparkSession, namespace: str, location: str, source: Tables | None = None) -> DataFrame:
     """Create the namespace and every application table that does not exist yet.
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillbook.operators import changes, cleaning, integrity, intake, replay, rules
 from tillbook.operators.ordered import flag_out_of_order
-from tillbook.plans import analytics, baskets, jobs, prices, pricing, reports, staffing
+from tillbook.plans import analytics, baskets, discount_checks, jobs, prices, pricing, reports, sales, staffing
 from tillbook.session import work_dir
 from tillbook.sources.store import TableStore
 from tillbook.sources.tables import Tables, load_tables as count_tables, table_path
@@ -25,6 +25,7 @@ from tillbook.streaming import streams
 REPORT_DAY = "2024-12-20"
 BILLING_NIGHT = "2025-01-01 00:00:00"
 NIGHT_AFTER_FEED = "2025-01-15 00:00:00"
+FORECAST_FROM = "2024-12-01 00:00:00"
 FEED_CUT = "2025-01-08 00:00:00"
 
 
@@ -178,6 +179,18 @@ def dishes_ordered_together(spark, root):
     return baskets.dishes_ordered_together(_t(spark, root))
 
 
+def sales_by_menu(spark, root):
+    return sales.sales_by_menu(_t(spark, root))
+
+
+def forecast_dish_demand(spark, root, now: str = FORECAST_FROM):
+    return sales.forecast_dish_demand(_t(spark, root), now)
+
+
+def discounts_raised_before_bill(spark, root):
+    return discount_checks.discounts_raised_before_bill(_t(spark, root))
+
+
 # ---- loading, checks and changes ---------------------------------------------------------
 def load_tables(spark, root):
     return count_tables(spark, root)
@@ -282,6 +295,10 @@ def nightly_run(spark, root, now: str = NIGHT_AFTER_FEED):
     return jobs.run_night(_state(spark, root, "nightly_run"), _t(spark, root).order_commands, now, "1")
 
 
+def archive_orders(spark, root, cutoff: str = BILLING_NIGHT):
+    return jobs.archive_orders(_state(spark, root, "archive_orders"), cutoff, "1")
+
+
 def end_of_day_close(spark, root):
     out = work_dir(spark, "end_of_day")
     return jobs.end_of_day_close(_t(spark, root), out)
@@ -385,6 +402,13 @@ def stream_waiter_revenue(spark, root):
     return streams.latest_per_key(sink, spark, ["waiter"]).select("waiter", "bills", "revenue")
 
 
+def stream_unpaid_orders(spark, root):
+    base = work_dir(spark, "unpaid_stream")
+    orders, bills = (streams.table_stream(spark, _landing(root, n), n) for n in ("pos_orders", "bills"))
+    streams.unpaid_order_stream(orders, bills, os.path.join(base, "orders"), os.path.join(base, "checkpoint"))
+    return streams.unpaid_orders(spark, os.path.join(base, "orders"))
+
+
 def stream_commands(spark, root):
     base = work_dir(spark, "command_stream")
     store = TableStore(spark, os.path.join(base, "state"), base_root=root)
