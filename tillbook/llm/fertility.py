@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,10 +30,20 @@ WINDOW = 8
 # Distance from the median, in interquartile ranges, beyond which a text is rejected.
 REACH = 5.0
 
+LONGEST_BLANK = 100_000
+
 _SYMBOL = np.zeros(256, dtype=bool)
 _SYMBOL[[ord(c) for c in "#*$%&|<>"]] = True
 
 
+def cut_blanks(text: str, longest: int = LONGEST_BLANK) -> list[str]:
+    """The text in pieces without a longer run of white space, which the tokenizer's pattern can't take."""
+    if len(text) <= longest:
+        return [text]
+    cuts = [at for run in re.finditer(r"\s+", text) for at in range(run.start() + longest, run.end(), longest)]
+    return [text[a:b] for a, b in zip([0, *cuts], [*cuts, len(text)], strict=True)]
+
+
 def read_vocabulary(path: str) -> dict[bytes, int]:
     with open(path, "rb") as lines:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
@@ -62,7 +74,7 @@ class Measure:
             self.encoding = tiktoken.Encoding("public", pat_str=SPLIT, mergeable_ranks=self.ranks, special_tokens={})
             self.piece = np.zeros(max(self.ranks.values()) + 1, dtype=bool)
             self.piece[[rank for token, rank in self.ranks.items() if _is_piece(token)]] = True
-        ids = np.asarray(self.encoding.encode_ordinary(text), dtype=np.int64)
+        ids = np.fromiter(chain.from_iterable(map(self.encoding.encode_ordinary, cut_blanks(text))), dtype=np.int64)
         if not len(ids):
             return 0, 0.0, 0.0, 0.0
         part = np.unique(ids, return_counts=True)[1] / len(ids)

@@ -99,11 +99,11 @@ def mix_sources(
         last = queue.where(here == cut).withColumn("_run", F.sum("size").over(line)).where(F.col("_run") <= room + 0.5).drop("_run")
         taken = queue.where(here < cut).unionByName(last)
     ends = taken.groupBy(F.col("source").alias("_s")).agg(F.max(F.struct("_round", "_draw")).alias("_last"))
-    ends = scratch.save(targets.join(ends, F.col("source").eqNullSafe(F.col("_s")), "left").select(F.col("source").alias("_source"), "source_size", "target", "_last"), "ends")
+    ends = scratch.save(targets.join(ends, F.col("source").eqNullSafe(F.col("_s")), "left").select(F.col("source").alias("_source"), F.col("source_size").alias("_size"), F.col("target").alias("_target"), "_last"), "ends")
     times = F.coalesce(F.col("_last._round") + (draw <= F.col("_last._draw")).cast("long"), F.lit(0))
     return (
         docs.join(small_side(ends), F.col("source").eqNullSafe(F.col("_source")), "left")
         .withColumn("size", word_count())
         .withColumn("taken", F.col("size") * times)
-        .select(*[F.col(c) for c in docs.columns if c not in ("size", "source_size", "target", "taken")], "size", "source_size", "target", "taken")
+        .select(*[F.col(c) for c in docs.columns if c not in ("size", "source_size", "target", "taken")], "size", F.col("_size").alias("source_size"), F.col("_target").alias("target"), "taken")
     )

@@ -106,19 +106,20 @@ def drop_repeated_lines(docs: DataFrame, edits: int = EDITS, spare: float | None
     first = lines.join(small_side(repeated), "hash", "left").where("first is null or at = first").select("hash", "at", "line")
     near = _near_lines(first, edits, scratch).withColumn("near", F.lit(True))
     marked = scratch.save(repeated.join(near, "hash", "full").select("hash", "first", F.coalesce("near", F.lit(False)).alias("near")), "marked")
+    row, lost = (name + "_" * max(map(len, docs.columns)) for name in ("row", "lost"))  # no column has such long names
     gone = lines.join(small_side(marked), "hash").where("near or at != first")
-    gone = gone.groupBy(F.col("at.row").alias("_row")).agg(F.collect_set("at.place").alias("_gone"))
+    gone = gone.groupBy(F.col("at.row").alias(row)).agg(F.collect_set("at.place").alias(lost))
     if spare is not None:
         copies = scratch.save(_copies(lines, repeated, spare, scratch), "copies")
-        gone = gone.join(small_side(copies), F.col("_row") == F.col("row"), "left_anti")
+        gone = gone.join(small_side(copies), F.col(row) == F.col("row"), "left_anti")
     gone = scratch.save(gone, "removed")
     pieces = F.split("text", "\n")
-    kept = F.array_join(F.filter(pieces, lambda _, i: ~F.array_contains("_gone", i)), "\n")
+    kept = F.array_join(F.filter(pieces, lambda _, i: ~F.array_contains(lost, i)), "\n")
     return (
-        docs.withColumn("_row", F.xxhash64("doc_id", "text"))
-        .join(small_side(gone), "_row", "left")
+        docs.withColumn(row, F.xxhash64("doc_id", "text"))
+        .join(small_side(gone), row, "left")
         .withColumn("n_lines", F.coalesce(F.size(F.filter(pieces, _has_word)), F.lit(0)).cast("long"))
-        .withColumn("n_removed", F.coalesce(F.size("_gone"), F.lit(0)).cast("long"))
+        .withColumn("n_removed", F.coalesce(F.size(lost), F.lit(0)).cast("long"))
         .withColumn("text", F.when(F.col("n_removed") == 0, F.col("text")).otherwise(kept))
         .select(*[F.col(c) for c in docs.columns if c not in ("n_lines", "n_removed")], "n_lines", "n_removed")
     )
