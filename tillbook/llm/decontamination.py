@@ -4,8 +4,10 @@ Containment of a small set in a large one is invisible to MinHash, because
 their Jaccard similarity is tiny.  Items are therefore partitioned by size, and
 each document is cut into overlapping windows of a matching size for every
 partition.  An item that lies in a document then resembles one of its windows,
-so that some of ``HASHES`` minima agree.  Each candidate is confirmed by the
-exact share of the item's shingles that the whole document holds.
+so that some of ``HASHES`` minima agree.  A window holds at most three times as many
+shingles as the item, so an item of which 80 % lie in it is missed once in 100
+million times.  Each candidate is confirmed by the exact share of the item's
+shingles that the whole document holds.
 
 Items are a stated query set: they are taken in blocks of bounded size, and
 every block is compared with all documents in one pass without a shuffle.
@@ -21,7 +23,7 @@ from pyspark.sql import DataFrame
 
 from tillbook.llm.words import distinct_shingles, find_words, shingles, slices
 
-HASHES = 32
+HASHES = 64
 # Items sent to the executors at once, and the longest run of bytes of their texts.
 BLOCK_ITEMS, BLOCK_BYTES = 20_000, 20_000_000
 
@@ -55,16 +57,23 @@ class ItemBlock:
             return []
         candidates = set()
         edges = np.concatenate([[0], np.cumsum(np.bincount(doc, minlength=docs))])
-        for c, tables in self.classes.items():
-            # Chunks of 2**c shingles that never cross documents; a window is two neighbouring chunks.
-            first = (np.arange(len(key)) - edges[doc]) % (1 << c) == 0
-            at = np.flatnonzero(first)
+        place = np.arange(len(key)) - edges[doc]
+        # Chunks of half a class's size that never cross documents; a window is three neighbouring chunks.
+        # The chunks of one class are runs of chunks of the class below.
+        levels, finer = [], np.arange(len(key))
+        for c in sorted(self.classes):
+            at = np.flatnonzero(place % max(1, (1 << c) // 2) == 0)
             owner = doc[at]
-            joined = np.zeros(len(at), dtype=bool)
-            joined[:-1] = owner[1:] == owner[:-1]
-            for factor, (low, items) in zip(_FACTORS, tables, strict=True):
-                window = np.minimum.reduceat(key * factor, at)
-                window[:-1] = np.where(joined[:-1], np.minimum(window[:-1], window[1:]), window[:-1])
+            levels.append((self.classes[c], np.searchsorted(finer, at), owner, [owner[k:] == owner[:-k] for k in (1, 2)]))
+            finer = at
+        for number, factor in enumerate(_FACTORS):
+            chunk = key * factor
+            for tables, within, owner, joined in levels:
+                chunk = np.minimum.reduceat(chunk, within)
+                window = chunk.copy()
+                for k, same in enumerate(joined, 1):
+                    window[:-k] = np.where(same, np.minimum(window[:-k], chunk[k:]), window[:-k])
+                low, items = tables[number]
                 left = np.searchsorted(low, window, side="left")
                 hit = np.flatnonzero(low[np.minimum(left, len(low) - 1)] == window)
                 for w in hit.tolist():
