@@ -1,13 +1,14 @@
 """Find credentials in texts by their form and by tests of randomness.
 
 Three patterns find assigned passwords and tokens, access keys and long hex
-strings.  Other long strings that mix letters and digits are secrets if they
-look random for their encoding.  Three tests try to refute that: chi-squared for
-an even use of the alphabet, the number of runs of its lower and upper half,
-and the correlation of neighbouring characters.  Longer strings give the tests
-more power and there are fewer of them, so the share of wrongly refuted ones is
-controlled within each band of lengths, over the whole corpus
-(Benjamini-Hochberg).
+strings.  Other long strings that mix letters and digits are secrets if they are
+significantly unlike ordinary names and words.  Three tests compare a string with
+those: the chi-squared statistic of an even use of its characters, the number of runs
+of small letters, capitals and digits, and the correlation of neighbouring letters, of
+which vowels and consonants take turns in words.  A string must also use the alphabet of
+its inferred encoding evenly.  Short strings give the tests less power than long ones, so
+the share of ordinary strings among the reported ones is controlled within each band of
+lengths, over the whole corpus (Benjamini-Hochberg).
 
 All of it is built-in column functions.
 """
@@ -15,6 +16,7 @@ All of it is built-in column functions.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,25 +30,42 @@ KINDS = (
     ("hex", r"[0-9a-f]{24,}", 0, 24),
 )
 CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{20,}"
-ALPHABETS = {
-    "hex": "0123456789abcdef",
-    "base32": "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
-    "base64": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
-}
-# Lengths from which a new band starts, and the share of falsely refuted random strings.
+LOWER, UPPER, DIGITS = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
+# Encodings, narrowest first: the form of a string without its marks, and the alphabet.
+ENCODINGS = (
+    ("^([0-9a-f]+|[0-9A-F]+)$", "0123456789abcdef"),
+    ("^[A-Z2-7]+$", UPPER + "234567"),
+    ("^([a-z0-9]+|[A-Z0-9]+)$", LOWER + DIGITS),
+    ("", LOWER + UPPER + DIGITS),
+)
+# Ordinary text: the chances that two, and three, letters drawn from it are the same, that the next character
+# of a name is of another kind (small, capital, digit), and that neighbouring letters are both vowels or both consonants.
+SAME_TWO, SAME_THREE, NEW_KIND, ALIKE = 0.068, 0.0065, 0.14, 0.36
+# A string with fewer letters and digits is never random.
+LEAST_CHARACTERS = 10
+# Chance that a random string fails for using its alphabet unevenly, as a normal value (0.1 %).
+UNEVEN = 3.09
+# Lengths from which a new band starts, and the share of ordinary strings among the reported ones.
 BANDS, FALSE_SHARE = (20, 28, 40, 64, 128), 0.01
 # p-values are counted in tenths of a power of ten, down to 10 ** -30.
 STEPS = 300
+# Matches whose places are added up before they join those of the text, so that time follows their number.
+BLOCK = 256
 
 
-def _spans(text: Column, pattern: str, group: int, least: int) -> Column:
-    """Start, end and text of the leftmost non-overlapping matches, in code points, without those that are too short."""
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is worked out once."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _matches(text: Column, pattern: str, group: int = 0) -> Column:
+    """Start, end and text (of ``group``) of the leftmost non-overlapping matches, in code points."""
     between = F.split(text, pattern, -1)
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     told = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else found
     parts = F.arrays_zip(found.alias("match"), told.alias("told"), F.slice(between, 1, F.size(found)).alias("gap"))
     parts = parts.cast("array<struct<match:string,told:string,gap:string>>")
-    empty = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,told:string>>").alias("out"))
+    none = F.array().cast("array<struct<start:int,end:int,told:string>>")
 
     def step(state: Column, part: Column) -> Column:
         start = state["at"] + F.length(part["gap"])
@@ -54,8 +73,31 @@ def _spans(text: Column, pattern: str, group: int, least: int) -> Column:
         span = F.struct(start.alias("start"), end.alias("end"), part["told"].alias("told"))
         return F.struct(end.alias("at"), F.concat(state["out"], F.array(span)).alias("out"))
 
-    spans = F.aggregate(parts, empty, step, lambda s: s["out"])
-    return F.filter(spans, lambda s: F.length(s["told"]) >= least)
+    def add_block(state: Column, block: Column) -> Column:
+        own = F.aggregate(block, F.struct(state["at"].alias("at"), none.alias("out")), step)
+        return _let(own, lambda o: F.struct(o["at"].alias("at"), F.concat(state["out"], o["out"]).alias("out")))
+
+    def place(parts: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(parts), F.lit(1)), F.lit(BLOCK))
+        blocks = F.transform(starts, lambda i: F.slice(parts, i, BLOCK))
+        return F.aggregate(blocks, F.struct(F.lit(0).alias("at"), none.alias("out")), add_block, lambda s: s["out"])
+
+    return _let(parts, place)
+
+
+def _spans(text: Column, pattern: str, group: int, least: int) -> Column:
+    """The matches that are long enough."""
+    return F.filter(_matches(text, pattern, group), lambda s: F.length(s["told"]) >= least)
+
+
+def _unassigned(text: Column) -> Column:
+    """Long strings of letters and digits between the assigned values, which the other patterns don't cover."""
+    pattern = KINDS[0][1]
+    ends = F.transform(_matches(text, pattern), lambda s: s["end"])
+    gaps = F.arrays_zip(F.concat(F.array(F.lit(0)), ends).alias("at"), F.split(text, pattern, -1).alias("gap")).cast("array<struct<at:int,gap:string>>")
+    shifted = lambda at: lambda s: F.struct((at + s["start"]).alias("start"), (at + s["end"]).alias("end"), s["told"].alias("told"))
+    found = F.flatten(F.transform(gaps, lambda g: F.transform(_matches(g["gap"], CANDIDATE), shifted(g["at"]))))
+    return F.filter(found, lambda s: ~s["told"].rlike("|".join(pattern for _, pattern, *_ in KINDS[1:])))
 
 
 def _tail(z: Column) -> Column:
@@ -67,39 +109,44 @@ def _tail(z: Column) -> Column:
     return F.when(z >= 0, upper).otherwise(1 - upper)
 
 
-def _scaled_place(letters: str):
-    """A character's place in the alphabet, with mean 0 and variance 1 over the alphabet."""
-    size = len(letters)
-    return lambda c: (F.instr(F.lit(letters), c) - (size + 1) / 2) / math.sqrt((size * size - 1) / 12)
-
-
 def _of_kind(kind: int):
     return lambda s: F.struct(s["start"].alias("start"), F.lit(kind).alias("kind"), s["end"].alias("end"))
 
 
-def _refutation(token: str) -> Column:
-    """p-value of the claim that a string was drawn evenly from its encoding's alphabet (three tests, Bonferroni)."""
-    plain = F.translate(token, "-_", "+/")
-    cases = []
-    for name, letters in ALPHABETS.items():
-        size = len(letters)
-        text = F.lower(plain) if name == "hex" else plain
-        n = F.length(text).cast("double")
-        # Even use: four equal parts of the alphabet.
-        quarter = F.translate(text, letters, "".join("abcd"[4 * i // size] for i in range(size)))
-        square = sum((F.pow(n - F.length(F.translate(quarter, c, "")) - n / 4, 2) for c in "abcd"), F.lit(0.0)) / (n / 4)
-        even = _tail((F.pow(square / 3, 1 / 3) - (1 - 2 / 27)) / math.sqrt(2 / 27))
-        # Runs of the two halves.
-        half = F.translate(text, letters, "".join("ab"[2 * i // size] for i in range(size)))
-        runs = F.length(F.regexp_replace(half, "a+|b+", "r"))
-        mixed = 2 * _tail(F.abs(runs - (n + 1) / 2) / F.sqrt((n - 1) / 4))
-        # Neighbours.
-        place = F.transform(F.split(text, ""), _scaled_place(letters))
-        steps = F.zip_with(F.slice(place, 1, F.size(place) - 1), F.slice(place, 2, F.size(place) - 1), lambda a, b: a * b)
-        linked = 2 * _tail(F.abs(F.aggregate(steps, F.lit(0.0), lambda s, x: s + x)) / F.sqrt(n - 1))
-        cases.append((name, F.least(F.lit(1.0), 3 * F.least(even, mixed, linked))))
-    hexadecimal, base32 = plain.rlike("^([0-9a-f]+|[0-9A-F]+)$"), plain.rlike("^[A-Z2-7]+$")
-    return F.when(hexadecimal, cases[0][1]).when(base32, cases[1][1]).otherwise(cases[2][1])
+def _squares(text: Column, letters: str) -> Column:
+    """Sum of the squared counts of all letters."""
+    count = lambda c: F.length(text) - F.length(F.replace(text, c, F.lit("")))
+    return F.aggregate(F.array(*map(F.lit, letters)), F.lit(0.0), lambda s, c: s + F.pow(count(c), F.lit(2.0)))
+
+
+def _runs(text: Column, kinds: str) -> Column:
+    return F.length(F.regexp_replace(text, kinds, "r"))
+
+
+def _ordinary(token: str) -> Column:
+    """p-value of the claim that a string is an ordinary name or made of words."""
+    plain = F.translate(token, "-_+/", "")
+    n = F.length(plain).cast("double")
+    # Characters that come back: the chi-squared statistic grows in step with the number of equal pairs.
+    pairs = n * (n - 1) / 2
+    spread = pairs * SAME_TWO * (1 - SAME_TWO) + n * (n - 1) * (n - 2) * (SAME_THREE - SAME_TWO**2)
+    uneven = (pairs * SAME_TWO - (_squares(F.lower(plain), LOWER + DIGITS) - n) / 2) / F.sqrt(spread)
+    # Runs of a kind; a capital and the small letters after it are one.
+    kinds = F.replace(F.translate(plain, LOWER + UPPER + DIGITS, "a" * 26 + "A" * 26 + "0" * 10), F.lit("Aa"), F.lit("aa"))
+    mixed = (_runs(kinds, "a+|A+|0+") - 1 - NEW_KIND * (n - 1)) / F.sqrt(NEW_KIND * (1 - NEW_KIND) * (n - 1))
+    # Neighbouring letters.
+    letters = F.translate(F.translate(F.lower(plain), DIGITS, ""), LOWER, "".join("v" if c in "aeiouy" else "c" for c in LOWER))
+    steps = F.length(letters) - 1
+    linked = (F.length(letters) - _runs(letters, "v+|c+") - ALIKE * steps) / F.sqrt(ALIKE * (1 - ALIKE) * F.greatest(steps, F.lit(1)))
+    together = (uneven + mixed + F.when(steps >= 4, linked).otherwise(0.0)) / math.sqrt(3)
+
+    even = F
+    for form, alphabet in ENCODINGS:
+        text = plain if len(alphabet) in (32, 62) else F.lower(plain)
+        free = len(alphabet) - 1
+        most = free * (1 - 2 / (9 * free) + UNEVEN * math.sqrt(2 / (9 * free))) ** 3
+        even = even.when(plain.rlike(form), len(alphabet) / n * _squares(text, alphabet) - n <= most)
+    return F.when((n >= LEAST_CHARACTERS) & even, _tail(together)).otherwise(1.0)
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
@@ -116,19 +163,18 @@ def find_secrets(docs: DataFrame) -> DataFrame:
         F.transform(_spans(text, pattern, group, least), _of_kind(k))
         for k, (_, pattern, group, least) in enumerate(KINDS)
     ])
-    found = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), known.alias("known"), _spans(text, CANDIDATE, 0, BANDS[0]).alias("maybe"))
+    found = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), known.alias("known"), _unassigned(text).alias("maybe"))
     found = scratch.save(found, "found")
-    free = F.filter("maybe", lambda m: ~F.exists("known", lambda s: (s["start"] < m["end"]) & (m["start"] < s["end"])))
-    tokens = found.select("row", F.explode(free).alias("m")).withColumn("p", _refutation("m.told"))
+    tokens = found.select("row", F.explode("maybe").alias("m")).withColumn("p", _ordinary("m.told"))
     band = sum(((F.length("m.told") >= b).cast("int") for b in BANDS[1:]), F.lit(0))
     step = F.least(F.lit(STEPS), F.floor(-10 * F.log10(F.greatest("p", F.lit(1e-300))))).cast("int")
     tokens = scratch.save(tokens.select("row", "m.start", "m.end", band.alias("band"), step.alias("step")), "tokens")
-    # At most one row per band and step: the largest p that the control still refutes.
+    # At most one row per band and step: the largest p that the control still reports.
     counts = tokens.groupBy("band", "step").count()
     below = Window.partitionBy("band").orderBy(F.desc("step"))
     ranked = counts.withColumn("upto", F.sum("count").over(below)).withColumn("all", F.sum("count").over(Window.partitionBy("band")))
     limits = ranked.where(F.pow(F.lit(10.0), -F.col("step") / 10) * F.col("all") <= FALSE_SHARE * F.col("upto")).groupBy("band").agg(F.min("step").alias("limit"))
-    random = tokens.join(F.broadcast(limits), "band", "left").where("limit is null or step < limit")
+    random = tokens.join(F.broadcast(limits), "band").where("step >= limit")
     random = random.groupBy("row").agg(F.collect_list(F.struct("start", F.lit(len(KINDS)).alias("kind"), "end")).alias("random"))
     spans = F.array_sort(F.concat("known", F.coalesce("random", F.array().cast("array<struct<start:int,kind:int,end:int>>"))))
     return found.join(random, "row", "left").select("doc_id", spans.alias("spans"))
