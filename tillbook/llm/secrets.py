@@ -49,8 +49,6 @@ UNEVEN = 3.09
 BANDS, FALSE_SHARE = (20, 28, 40, 64, 128), 0.01
 # p-values are counted in tenths of a power of ten, down to 10 ** -30.
 STEPS = 300
-# Matches whose places are added up before they join those of the text, so that time follows their number.
-BLOCK = 256
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -58,14 +56,14 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def _matches(text: Column, pattern: str, group: int = 0) -> Column:
-    """Start, end and text (of ``group``) of the leftmost non-overlapping matches, in code points."""
+def _spans(text: Column, pattern: str, group: int, least: int) -> Column:
+    """Start, end and text of the leftmost non-overlapping matches, in code points, without those that are too short."""
     between = F.split(text, pattern, -1)
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     told = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else found
     parts = F.arrays_zip(found.alias("match"), told.alias("told"), F.slice(between, 1, F.size(found)).alias("gap"))
     parts = parts.cast("array<struct<match:string,told:string,gap:string>>")
-    none = F.array().cast("array<struct<start:int,end:int,told:string>>")
+    empty = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,told:string>>").alias("out"))
 
     def step(state: Column, part: Column) -> Column:
         start = state["at"] + F.length(part["gap"])
@@ -73,31 +71,8 @@ def _matches(text: Column, pattern: str, group: int = 0) -> Column:
         span = F.struct(start.alias("start"), end.alias("end"), part["told"].alias("told"))
         return F.struct(end.alias("at"), F.concat(state["out"], F.array(span)).alias("out"))
 
-    def add_block(state: Column, block: Column) -> Column:
-        own = F.aggregate(block, F.struct(state["at"].alias("at"), none.alias("out")), step)
-        return _let(own, lambda o: F.struct(o["at"].alias("at"), F.concat(state["out"], o["out"]).alias("out")))
-
-    def place(parts: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.size(parts), F.lit(1)), F.lit(BLOCK))
-        blocks = F.transform(starts, lambda i: F.slice(parts, i, BLOCK))
-        return F.aggregate(blocks, F.struct(F.lit(0).alias("at"), none.alias("out")), add_block, lambda s: s["out"])
-
-    return _let(parts, place)
-
-
-def _spans(text: Column, pattern: str, group: int, least: int) -> Column:
-    """The matches that are long enough."""
-    return F.filter(_matches(text, pattern, group), lambda s: F.length(s["told"]) >= least)
-
-
-def _unassigned(text: Column) -> Column:
-    """Long strings of letters and digits between the assigned values, which the other patterns don't cover."""
-    pattern = KINDS[0][1]
-    ends = F.transform(_matches(text, pattern), lambda s: s["end"])
-    gaps = F.arrays_zip(F.concat(F.array(F.lit(0)), ends).alias("at"), F.split(text, pattern, -1).alias("gap")).cast("array<struct<at:int,gap:string>>")
-    shifted = lambda at: lambda s: F.struct((at + s["start"]).alias("start"), (at + s["end"]).alias("end"), s["told"].alias("told"))
-    found = F.flatten(F.transform(gaps, lambda g: F.transform(_matches(g["gap"], CANDIDATE), shifted(g["at"]))))
-    return F.filter(found, lambda s: ~s["told"].rlike("|".join(pattern for _, pattern, *_ in KINDS[1:])))
+    spans = F.aggregate(parts, empty, step, lambda s: s["out"])
+    return F.filter(spans, lambda s: F.length(s["told"]) >= least)
 
 
 def _tail(z: Column) -> Column:
@@ -146,7 +121,7 @@ def _ordinary(token: str) -> Column:
         free = len(alphabet) - 1
         most = free * (1 - 2 / (9 * free) + UNEVEN * math.sqrt(2 / (9 * free))) ** 3
         even = even.when(plain.rlike(form), len(alphabet) / n * _squares(text, alphabet) - n <= most)
-    return F.when((n >= LEAST_CHARACTERS) & even, _tail(together)).otherwise(1.0)
+    return F.when((n >= LEAST_CHARACTERS) & even, _let(together, _tail)).otherwise(1.0)
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
@@ -163,9 +138,10 @@ def find_secrets(docs: DataFrame) -> DataFrame:
         F.transform(_spans(text, pattern, group, least), _of_kind(k))
         for k, (_, pattern, group, least) in enumerate(KINDS)
     ])
-    found = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), known.alias("known"), _unassigned(text).alias("maybe"))
+    found = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), known.alias("known"), _spans(text, CANDIDATE, 0, BANDS[0]).alias("maybe"))
     found = scratch.save(found, "found")
-    tokens = found.select("row", F.explode("maybe").alias("m")).withColumn("p", _ordinary("m.told"))
+    free = F.filter("maybe", lambda m: ~F.exists("known", lambda s: (s["start"] < m["end"]) & (m["start"] < s["end"])))
+    tokens = found.select("row", F.explode(free).alias("m")).withColumn("p", _ordinary("m.told"))
     band = sum(((F.length("m.told") >= b).cast("int") for b in BANDS[1:]), F.lit(0))
     step = F.least(F.lit(STEPS), F.floor(-10 * F.log10(F.greatest("p", F.lit(1e-300))))).cast("int")
     tokens = scratch.save(tokens.select("row", "m.start", "m.end", band.alias("band"), step.alias("step")), "tokens")
