@@ -69,6 +69,23 @@ def test_lines_that_near_pages_share_are_the_sites(spark):
     assert all(r["n_chars"] == len(r["text"]) for r in got.values())
 
 
+def test_pages_that_mark_their_article_are_compared_too(spark):
+    def marked(k: int) -> str:
+        tip = "<div>Print this page</div>"
+        inside, outside = (tip, "") if k % 2 else ("", tip)
+        return f"<div>The Daily Sample</div><article><p>Story {k} tells what no other does</p><p>Under a free licence</p>{inside}</article>{outside}"
+
+    plain = "<div>The Daily Sample</div><p>A page that marks nothing, with a text of its own</p>"
+    rows = [(k, f"http://h.example/a/{k}", plain if k == 4 else marked(k), None, None, None) for k in range(8)]
+    got = {r["page_id"]: r["text"] for r in main_text(spark.createDataFrame(rows, SCHEMA)).collect()}
+    want = {k: f"Story {k} tells what no other does\n\nUnder a free licence" for k in range(8)}
+    assert got == want | {4: "A page that marks nothing, with a text of its own"}
+
+
+def test_a_line_may_end_within_an_advert():
+    assert read_lines('<p>One<span class="ad"><div>Buy</div></span><p>Two') == (OPEN, ["One", "Two"])
+
+
 def test_copies_of_an_article_stay_whole(spark):
     body = "<article>" + "".join(f"<p>Line {i} of an article</p>" for i in range(9)) + "</article>"
     plain = body.replace("article>", "div>")

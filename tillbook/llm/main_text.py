@@ -1,12 +1,13 @@
 """The main text of web pages: the article without what surrounds it.
 
-A page's markup comes first.  Menus, footers, forms, adverts and the like go where their
-elements or names say what they are; where a page marks its article, nothing else stays.
+Every page is told from its site by page differencing.  The pages of a host are put in the order
+of their URL paths, the nearest are aligned line by line by a longest common subsequence, and the lines
+that two share go, for they belong to the site.  Neighbours that share most of their text are copies
+of one article and say nothing about the site, so they delete nothing.
 
-Pages without such a mark are told from their site by page differencing.  The pages of a host
-are put in the order of their URL paths, the nearest are aligned line by line by a longest common
-subsequence, and the lines that two share go, for they belong to the site.  Neighbours that share most of
-their text are copies of one article and say nothing about the site, so they delete nothing.
+Markup settles what differencing can't.  Menus, footers, forms, adverts and the like go where their
+elements or names say what they are, and where a page marks its article, nothing else stays.  Articles may
+share lines too, so a line of a marked article only goes if a neighbour has it outside its own.
 """
 
 from __future__ import annotations
@@ -77,16 +78,17 @@ def _level(tag: str, attributes: str, around: int) -> int:
     return max(around, MAIN) if tag == "main" or role == "main" else around
 
 
-def read_lines(page: str) -> tuple[int, list[str]]:
-    """The lines of a page that its markup doesn't rule out, of the surest kind it has."""
-    lines: dict[int, list[str]] = {OPEN: [], MAIN: [], ARTICLE: []}
+def page_lines(page: str) -> list[tuple[int, str]]:
+    """The lines of a page that its markup doesn't rule out, each with how sure it is of them."""
+    lines: list[tuple[int, str]] = []
     elements, count, pieces = [("", OPEN)], {}, []
     at = 0
 
     def end_line() -> None:
         text = " ".join("".join(pieces).split())
         if text:
-            lines[elements[-1][1]].append(text)
+            # The line may end within an element that is left out, such as an advert.
+            lines.append((next(level for _, level in reversed(elements) if level != DROPPED), text))
         pieces.clear()
 
     def close() -> None:
@@ -123,8 +125,14 @@ def read_lines(page: str) -> tuple[int, list[str]]:
                 count[tag] = count.get(tag, 0) + 1
     if elements[-1][1] != DROPPED:
         end_line()
-    best = next((level for level in (ARTICLE, MAIN) if lines[level]), OPEN)
-    return best, lines[best]
+    return lines
+
+
+def read_lines(page: str) -> tuple[int, list[str]]:
+    """The lines of a page that its markup doesn't rule out, of the surest kind it has."""
+    lines = page_lines(page)
+    best = max((level for level, _ in lines), default=OPEN)
+    return best, [text for level, text in lines if level == best]
 
 
 def _lengths(a: list, b: list) -> list[int]:
@@ -175,28 +183,42 @@ def common_lines(a: list, b: list) -> list[tuple[int, int]]:
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in slices(batches, "html"):
-        levels, lines = zip(*(read_lines(page or "") for page in rows.column(3).to_pylist()), strict=True)
-        yield pa.record_batch([*rows.columns[:3], pa.array([level == ARTICLE for level in levels]), pa.array(lines, pa.list_(pa.string()))], ["row", "page_id", "url", "settled", "lines"])
+        pages = [page_lines(page or "") for page in rows.column(3).to_pylist()]
+        levels = pa.array([[level for level, _ in lines] for lines in pages], pa.list_(pa.int32()))
+        best = pa.array([max((level for level, _ in lines), default=OPEN) for lines in pages], pa.int32())
+        lines = pa.array([[text for _, text in lines] for lines in pages], pa.list_(pa.string()))
+        yield pa.record_batch([*rows.columns[:3], best, levels, lines], ["row", "page_id", "url", "best", "levels", "lines"])
+
+
+def site_places(a: list[dict], b: list[dict]) -> tuple[list[int], list[int]]:
+    """The places of the lines of two pages that belong to their site; a line is a ``hash``, a ``size`` and a ``level``."""
+    met = common_lines(*([(line["hash"], line["size"]) for line in lines] for lines in (a, b)))
+    best = [max(line["level"] for line in lines) for lines in (a, b)]
+    sizes = [sum(line["size"] for line in lines if line["level"] == top) for lines, top in zip((a, b), best, strict=True)]
+    if sum(a[i]["size"] for i, j in met if [a[i]["level"], b[j]["level"]] == best) > COPIED * min(sizes):
+        return [], []
+    stays = lambda line, other, top: line["level"] == ARTICLE and (other["level"] == ARTICLE or top < ARTICLE)
+    return [i for i, j in met if not stays(a[i], b[j], best[1])], [j for i, j in met if not stays(b[j], a[i], best[0])]
 
 
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The places of the lines that each page of a pair shares with the other; a line is a hash and a length."""
     for batch in batches:
         rows, places = [], []
         for pair in batch.to_pylist():
-            met = common_lines(*([(line["hash"], line["size"]) for line in pair[c]] for c in ("lines", "others")))
-            sizes = [sum(line["size"] for line in pair[c]) for c in ("lines", "others")]
-            if sum(pair["lines"][i]["size"] for i, _ in met) <= COPIED * min(sizes):
-                rows += [pair["row"], pair["other"]]
-                places += [[i for i, _ in met], [j for _, j in met]]
+            for row, found in zip((pair["row"], pair["other"]), site_places(pair["lines"], pair["others"]), strict=True):
+                if found:
+                    rows.append(row)
+                    places.append(found)
         yield pa.record_batch([pa.array(rows, pa.int64()), pa.array(places, pa.list_(pa.int32()))], ["row", "places"])
 
 
-def _site_lines(unsure: DataFrame) -> DataFrame:
+def _site_lines(read: DataFrame) -> DataFrame:
     """Places of the lines that each page shares with a neighbour on its host: ``row`` and ``shared``."""
     host, path = (F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.\-]*://([^/?#]+)([^?#]*)", part) for part in (1, 2))
-    lines = F.transform("lines", lambda line: F.struct(F.xxhash64(line).alias("hash"), F.length(line).alias("size")))
-    placed = unsure.select("row", F.lower(host).alias("host"), path.alias("path"), lines.alias("lines")).where("host != ''")
+    lines = F.transform(
+        "lines", lambda line, i: F.struct(F.xxhash64(line).alias("hash"), F.length(line).alias("size"), F.get("levels", i).alias("level"))
+    )
+    placed = read.select("row", F.lower(host).alias("host"), path.alias("path"), lines.alias("lines")).where("host != ''")
     # Copies of a page would only meet each other, so one of them stands for all.
     placed = placed.withColumn("text", F.sha2(F.to_json("lines"), 256))
     firsts = placed.groupBy("host", "text").agg(F.min_by(F.struct("row", "path", "lines"), F.struct("path", "row")).alias("one"))
@@ -222,11 +244,14 @@ def main_text(pages: DataFrame) -> DataFrame:
     scratch = Scratch(pages.sparkSession, "main-text")
     id_type = pages.schema["page_id"].dataType.simpleString()
     rows = pages.select(F.monotonically_increasing_id().alias("row"), "page_id", F.col("url").cast("string"), "html")
-    read = scratch.save(rows.mapInArrow(_read, f"row long, page_id {id_type}, url string, settled boolean, lines array<string>"), "read")
-    kept = F.col("lines")
-    unsure = read.where(~F.col("settled") & (F.size("lines") > 0))
-    if not unsure.isEmpty():
-        read = read.join(small_side(scratch.save(_site_lines(unsure), "site-lines")), "row", "left")
-        kept = F.when(F.isnull("shared"), kept).otherwise(F.filter("lines", lambda _, i: ~F.array_contains("shared", i)))
+    read = scratch.save(
+        rows.mapInArrow(_read, f"row long, page_id {id_type}, url string, best int, levels array<int>, lines array<string>"), "read"
+    )
+    kept = F.filter("lines", lambda _, i: F.get("levels", i) == F.col("best"))
+    full = read.where(F.size("lines") > 0)
+    if not full.isEmpty():
+        read = read.join(small_side(scratch.save(_site_lines(full), "site-lines")), "row", "left")
+        own = F.filter("lines", lambda _, i: (F.get("levels", i) == F.col("best")) & ~F.array_contains("shared", i))
+        kept = F.when(F.isnull("shared"), kept).otherwise(own)
     text = F.array_join(kept, "\n\n")
     return read.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
