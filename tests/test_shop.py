@@ -262,6 +262,14 @@ def test_settled_orders_move_to_the_archive(store):
     assert rows(day.select("order_id", "meal_id", "qty")) == [(2, 1, 2)]
 
 
+def test_the_archive_counts_what_it_has_written(store, monkeypatch):
+    read = []
+    staged = store.staged
+    monkeypatch.setattr(store, "staged", lambda name, *args: read.append(name) or staged(name, *args))
+    assert rows(jobs.archive_orders(store, at(1, 0).replace(year=2000), "1")) == []
+    assert read == ["archived_orders", "archived_lines", "archived_bills"]
+
+
 def test_a_bill_dated_in_time_withdraws_its_alert(spark, shop, tmp_path):
     new = str(tmp_path / "bills")
     spark.createDataFrame(ROWS["bills"], SCHEMAS["bills"]).coalesce(1).write.parquet(new)

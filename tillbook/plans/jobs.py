@@ -174,7 +174,7 @@ def archive_orders(store: TableStore, cutoff: dt.datetime | str, run_id: str) ->
         store.stage_extra(f"archived_{name}", spread, run_id, by="archive_day")
         store.stage_snapshot(table, t[table].join(moved, "order_id", "left_anti"), run_id)
         figures = [F.count(F.lit(1)).alias(name), *([F.sum("paid_amount").cast(SUM_AMOUNT).alias("paid")] if table == "bills" else [])]
-        counts = archived.groupBy("archive_day").agg(*figures)
+        counts = store.staged(f"archived_{name}", archived.schema, run_id).groupBy("archive_day").agg(*figures)
         report = counts if report is None else report.join(counts, "archive_day", "left")
     report = report.select("archive_day", "orders", F.coalesce("lines", F.lit(0)).alias("lines"), "bills", "paid").checkpoint(eager=True)
     store.stage_extra("report", report, run_id)
