@@ -15,7 +15,8 @@ from hypothesis import HealthCheck, given, settings, strategies as st
 from pyspark.sql import functions as F
 
 from helpers import data_dir, rows_of, same_rows
-from tillbook.operators import ordered
+from tillbook.model import FOREIGN_KEYS, SCHEMAS
+from tillbook.operators import integrity, ordered
 from tillbook.plans import analytics, reports, runs
 from tillbook.sources.tables import Tables, load_table, load_tables
 
@@ -196,6 +197,19 @@ def test_bucketed_tables_give_same_results_without_shuffling_lines(spark):
     assert scans and all("SelectedBucketsCount" in l or "Bucketed: true" in l for l in scans)
 
 
+def test_a_reference_shared_by_many_rows_meets_the_parents_once(spark, monkeypatch):
+    monkeypatch.setattr(integrity, "BLOCK", 4)
+    fk = next(k for k in FOREIGN_KEYS if (k.table, k.column) == ("orders_details", "meal_id"))
+    lines = [(i, meal, 1) for i, meal in enumerate([7] * 10 + [8] * 4 + [9] + [1] * 50 + [None] * 3)]
+    frames = {"orders_details": spark.createDataFrame(lines, SCHEMAS["orders_details"]),
+              "meals": spark.createDataFrame([(1, "bread", Decimal("1.00"))], SCHEMAS["meals"])}
+    found = integrity.orphan_values(Tables.of(spark, frames), fk)
+    assert collections.Counter(r["meal_id"] for r in found.collect()) == {7: 10, 8: 4, 9: 1}
+    # Below the join with the parents stands the count per value.
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate [meal_id" in plan.split("Join LeftAnti")[1]
+
+
 @settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(
     st.lists(st.tuples(st.one_of(st.none(), st.integers(-3, 3)), st.sampled_from(["a", "b", None])), max_size=60),

@@ -6,8 +6,9 @@ counts) with the name of the rule they break.
 
 Plan notes: uniqueness counts values with a partial-then-final aggregate and
 joins the repeats back, so a value shared by a third of the rows is combined
-map-side; orphan checks are anti joins of the child column against the
-parent key, broadcast when the parent is small by its statistics.  The audit
+map-side; orphan checks are anti joins of the child column (its distinct
+values, where only those are asked for) against the parent key, broadcast when
+the parent is small by its statistics.  The audit
 counts every rule from one grouped count per column.
 """
 
@@ -21,6 +22,8 @@ from tillbook.sources.tables import Tables
 
 # Column that identifies a row of a table in a NOT NULL finding.
 ROW_REFS = {"meals": "meal_id", "pos_orders": "order_id", "orders_details": "order_id"}
+# Rows that a repeated value is unfolded into at a time.
+BLOCK = 10_000
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
@@ -105,12 +108,25 @@ def orphan_rows(t: Tables, fk: ForeignKey) -> DataFrame:
     return child.join(parent, fk.column, "left_anti")
 
 
+def orphan_values(t: Tables, fk: ForeignKey) -> DataFrame:
+    """The references of ``orphan_rows`` alone, one row per child row.
+
+    Child rows are counted per value before the join, so a value that many rows
+    share is one row in it.  The repeats are unfolded after it, a block at a time.
+    """
+    counts = t[fk.table].filter(F.col(fk.column).isNotNull()).groupBy(fk.column).agg(F.count(F.lit(1)).alias("_n"))
+    lost = counts.join(t[fk.parent].select(F.col(fk.parent_key).alias(fk.column)), fk.column, "left_anti")
+    blocks = lost.select(fk.column, "_n", F.explode(F.sequence(F.lit(0), F.col("_n") - 1, F.lit(BLOCK))).alias("_from"))
+    size = F.least(F.lit(BLOCK), F.col("_n") - F.col("_from")).cast("int")
+    return blocks.select(F.explode(F.array_repeat(fk.column, size)).alias(fk.column))
+
+
 def check_foreign_key(t: Tables, keys: list[ForeignKey] | None = None) -> DataFrame:
     """Dangling references across the declared foreign keys, one row per child row."""
     keys = FOREIGN_KEYS if keys is None else keys
     return _union(
         [
-            orphan_rows(t, fk).select(
+            orphan_values(t, fk).select(
                 F.lit(fk.table).alias("table_name"),
                 F.lit(fk.column).alias("column_name"),
                 F.col(fk.column).cast("bigint").alias("value"),
