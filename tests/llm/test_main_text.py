@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import random
 import time
+from pathlib import Path
 
 import pytest
 
 from tillbook.llm import main_text as module
 from tillbook.llm.main_text import ARTICLE, OPEN, common_lines, main_text, read_lines
+from tillbook.session import checkpoint_root
 
 SCHEMA = "page_id long, url string, html string, text string, row string, lines string"
 
@@ -69,6 +71,27 @@ def test_lines_that_near_pages_share_are_the_sites(spark):
     assert all(r["n_chars"] == len(r["text"]) for r in got.values())
 
 
+def test_pages_are_compared_across_groups(spark, monkeypatch):
+    monkeypatch.setattr(module, "BLOCK", 2)
+    # Near pages share a line of their own, told by one before or two before.
+    page = lambda k, step: f"<p>Story {k} tells what no other page does</p><div>Part {k // (2 * step)} {k % step}</div>"
+    for step in (1, 2):
+        rows = [(k, f"http://h.example/{k:02d}", page(k, step), None, None, None) for k in range(16)]
+        got = {r["page_id"]: r["text"] for r in main_text(spark.createDataFrame(rows, SCHEMA)).collect()}
+        assert got == {k: f"Story {k} tells what no other page does" for k in range(16)}
+
+
+def test_texts_are_not_copied_to_disk(spark):
+    rng = random.Random(3)
+    pages = [(k, f"http://h.example/{k}", f"<div>Site</div><p>{rng.randbytes(10_000).hex()}</p>", None, None, None) for k in range(100)]
+    root = Path(checkpoint_root(spark).removeprefix("file:"))
+    size = lambda: sum(f.stat().st_size for f in root.rglob("*.parquet"))
+    before = size()
+    texts = main_text(spark.createDataFrame(pages, SCHEMA))
+    assert texts.where("text not like 'Site%' and n_chars = 20000").count() == 100
+    assert size() - before < 200_000
+
+
 def test_pages_that_mark_their_article_are_compared_too(spark):
     def marked(k: int) -> str:
         tip = "<div>Print this page</div>"

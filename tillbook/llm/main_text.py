@@ -18,7 +18,7 @@ from collections.abc import Iterator
 from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.llm.scratch import Scratch, small_side
@@ -51,6 +51,8 @@ WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 DROPPED, OPEN, MAIN, ARTICLE = -1, 0, 1, 2
 # A page is compared with so many pages before it and after it.
 NEIGHBOURS = 2
+# So many pages, in the order of their URLs, are compared in one group.
+BLOCK = 500
 # Neighbours that share more of their characters than this are taken for copies.
 COPIED = 0.5
 # Lines of one page times lines of the other that are aligned in one go; more are halved first.
@@ -183,11 +185,11 @@ def common_lines(a: list, b: list) -> list[tuple[int, int]]:
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in slices(batches, "html"):
-        pages = [page_lines(page or "") for page in rows.column(3).to_pylist()]
+        pages = [page_lines(page or "") for page in rows.column(2).to_pylist()]
         levels = pa.array([[level for level, _ in lines] for lines in pages], pa.list_(pa.int32()))
         best = pa.array([max((level for level, _ in lines), default=OPEN) for lines in pages], pa.int32())
         lines = pa.array([[text for _, text in lines] for lines in pages], pa.list_(pa.string()))
-        yield pa.record_batch([*rows.columns[:3], best, levels, lines], ["row", "page_id", "url", "best", "levels", "lines"])
+        yield pa.record_batch([*rows.columns[:2], best, levels, lines], ["page_id", "url", "best", "levels", "lines"])
 
 
 def site_places(a: list[dict], b: list[dict]) -> tuple[list[int], list[int]]:
@@ -203,33 +205,49 @@ def site_places(a: list[dict], b: list[dict]) -> tuple[list[int], list[int]]:
 
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows, places = [], []
-        for pair in batch.to_pylist():
-            for row, found in zip((pair["row"], pair["other"]), site_places(pair["lines"], pair["others"]), strict=True):
-                if found:
-                    rows.append(row)
-                    places.append(found)
-        yield pa.record_batch([pa.array(rows, pa.int64()), pa.array(places, pa.list_(pa.int32()))], ["row", "places"])
-
-
-def _site_lines(read: DataFrame) -> DataFrame:
-    """Places of the lines that each page shares with a neighbour on its host: ``row`` and ``shared``."""
-    host, path = (F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.\-]*://([^/?#]+)([^?#]*)", part) for part in (1, 2))
+        digests, places = [], []
+        for row in batch.to_struct_array():
+            page = row.as_py()
+            for other in page["before"]:
+                for one, found in zip((page, other), site_places(page["lines"], other["lines"]), strict=True):
+                    if found:
+                        levels = [line["level"] for line in one["lines"]]
+                        best = max(levels)
+                        kept = {i: at for at, i in enumerate(i for i, level in enumerate(levels) if level == best)}
+                        digests.append(one["digest"])
+                        places.append([kept[i] for i in found if i in kept])
+        yield pa.record_batch([pa.array(digests, pa.binary()), pa.array(places, pa.list_(pa.int32()))], ["digest", "places"])
+
+
+def _site_lines(read: DataFrame, scratch: Scratch) -> DataFrame:
+    """What pages share with a neighbour on their host: ``digest`` and ``shared``, places among the lines of the surest kind."""
     lines = F.transform(
         "lines", lambda line, i: F.struct(F.xxhash64(line).alias("hash"), F.length(line).alias("size"), F.get("levels", i).alias("level"))
     )
-    placed = read.select("row", F.lower(host).alias("host"), path.alias("path"), lines.alias("lines")).where("host != ''")
+    placed = read.where((F.size("lines") > 0) & (F.col("host") != "")).select(
+        "digest", "host", F.struct(_url_part(2).alias("path"), "page_id").alias("place"), lines.alias("lines")
+    )
     # Copies of a page would only meet each other, so one of them stands for all.
-    placed = placed.withColumn("text", F.sha2(F.to_json("lines"), 256))
-    firsts = placed.groupBy("host", "text").agg(F.min_by(F.struct("row", "path", "lines"), F.struct("path", "row")).alias("one"))
-    numbered = number_rows(firsts.select("host", "text", "one.*"), ["host", "path", "row"], "at", unique=True)
-    steps = F.explode(F.sequence(F.lit(1), F.lit(NEIGHBOURS)))
-    before = numbered.select("at", steps.alias("step"), "host", F.col("row").alias("other"), F.col("lines").alias("others")).withColumn("at", F.col("at") + F.col("step")).drop("step")
-    pairs = numbered.join(before, ["at", "host"]).select("row", "other", "lines", "others")
-    shared = pairs.mapInArrow(_shared, "row long, places array<int>").groupBy("row").agg(F.array_distinct(F.flatten(F.collect_list("places"))).alias("shared"))
-    return placed.select("row", "host", "text").join(numbered.select("host", "text", F.col("row").alias("first")), ["host", "text"]).join(
-        shared.withColumnRenamed("row", "first"), "first"
-    ).select("row", "shared")
+    firsts = placed.groupBy("digest").agg(F.first("host").alias("host"), F.min("place").alias("place"), F.first("lines").alias("lines"))
+    firsts = scratch.save(firsts, "firsts")
+    if firsts.isEmpty():
+        return firsts.select("digest", F.array().cast("array<int>").alias("shared"))
+    with scratch.no_shuffle_files():
+        numbered = number_rows(firsts, ["host", "place", "digest"], "at", unique=True)
+    scratch.drop("firsts")
+    # Pages are compared block by block; the last ones of a block stand before the next one too.
+    block = lambda at: F.floor(at / BLOCK)
+    blocks = numbered.withColumn("block", F.explode(F.array_distinct(F.array(block(F.col("at")), block(F.col("at") + NEIGHBOURS)))))
+    near = Window.partitionBy("block").orderBy("at").rowsBetween(-NEIGHBOURS, -1)
+    before = blocks.withColumn("before", F.collect_list(F.struct("digest", "host", "lines")).over(near)).where(block(F.col("at")) == F.col("block"))
+    pairs = before.select("digest", "lines", F.filter("before", lambda page: page["host"] == F.col("host")).alias("before"))
+    shared = pairs.mapInArrow(_shared, "digest binary, places array<int>").where(F.size("places") > 0)
+    return scratch.save(shared.groupBy("digest").agg(F.array_distinct(F.flatten(F.collect_list("places"))).alias("shared")), "site-lines")
+
+
+def _url_part(part: int) -> Column:
+    """The host of ``url`` (1) or its path (2)."""
+    return F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.\-]*://([^/?#]+)([^?#]*)", part)
 
 
 def main_text(pages: DataFrame) -> DataFrame:
@@ -240,18 +258,19 @@ def main_text(pages: DataFrame) -> DataFrame:
     decoded, white space within a line becomes one space, and lines (blocks of the page) are joined
     by two line feeds.  A page that is NULL, empty or without an article has an empty text.  A page whose
     URL names no host has no neighbours, so only its markup counts.  Repeated rows are treated alike.
+
+    Pages are read twice, first to compare them and then for their texts, so that no copy of the texts
+    has to be kept meanwhile.  What a page shares with its site is found again by a digest of host and lines.
     """
-    scratch = Scratch(pages.sparkSession, "main-text")
     id_type = pages.schema["page_id"].dataType.simpleString()
-    rows = pages.select(F.monotonically_increasing_id().alias("row"), "page_id", F.col("url").cast("string"), "html")
-    read = scratch.save(
-        rows.mapInArrow(_read, f"row long, page_id {id_type}, url string, best int, levels array<int>, lines array<string>"), "read"
-    )
+    rows = pages.select("page_id", F.col("url").cast("string"), "html")
+    read = rows.mapInArrow(_read, f"page_id {id_type}, url string, best int, levels array<int>, lines array<string>")
+    read = read.withColumn("host", F.lower(_url_part(1)))
+    # Lines hold no line feed, so their number tells where the host begins.
+    content = F.concat_ws("\n", F.size("lines").cast("string"), F.col("levels").cast("array<string>"), "lines", "host")
+    read = read.withColumn("digest", F.unhex(F.sha2(content, 256)))
+    shared = _site_lines(read, Scratch(pages.sparkSession, "main-text"))
     kept = F.filter("lines", lambda _, i: F.get("levels", i) == F.col("best"))
-    full = read.where(F.size("lines") > 0)
-    if not full.isEmpty():
-        read = read.join(small_side(scratch.save(_site_lines(full), "site-lines")), "row", "left")
-        own = F.filter("lines", lambda _, i: (F.get("levels", i) == F.col("best")) & ~F.array_contains("shared", i))
-        kept = F.when(F.isnull("shared"), kept).otherwise(own)
-    text = F.array_join(kept, "\n\n")
-    return read.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
+    found = read.select("page_id", "url", "digest", kept.alias("kept")).join(small_side(shared), "digest", "left")
+    own = F.when(F.isnull("shared"), F.col("kept")).otherwise(F.filter("kept", lambda _, i: ~F.array_contains("shared", i)))
+    return found.select("page_id", "url", F.array_join(own, "\n\n").alias("text")).withColumn("n_chars", F.length("text").cast("long"))
